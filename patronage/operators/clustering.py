@@ -10,7 +10,10 @@ Fitting runs Lloyd's algorithm:
 1. Each column is reduced to a persisted ``(measure, value, weight)`` table of distinct
    non-null values; several columns are fitted together in the same passes.
 2. Centres start at the ``(2i + 1) / 2k`` approximate quantiles of the distinct values,
-   so they are spread over the range even when a few values dominate the counts.
+   so they are spread over the range even when a few values dominate the counts. One
+   more aggregate summarises each column into at most ``bins`` weighted bins (edges at
+   approximate quantiles of the distinct values); Lloyd's algorithm runs on that bounded
+   summary on the driver first, so the exact rounds below start close to the answer.
 3. Each round assigns values by the midpoints between sorted centres and aggregates
    count, weighted sum, min and max per cluster: ``measures x k`` rows reach the driver.
 4. The partition is stable when the new means keep every cluster's range on its own
@@ -92,10 +95,13 @@ class ValueClusterer:
     columns whose clusters are numbered from the highest mean down.
     """
 
-    def __init__(self, k: int | dict[str, int], descending: tuple[str, ...] = (), max_rounds: int = 500):
+    def __init__(
+        self, k: int | dict[str, int], descending: tuple[str, ...] = (), max_rounds: int = 500, bins: int = 256
+    ):
         self.k = k
         self.descending = set(descending)
         self.max_rounds = max_rounds
+        self.bins = bins
 
     def _k(self, column: str) -> int:
         return self.k[column] if isinstance(self.k, dict) else self.k
@@ -125,6 +131,7 @@ class ValueClusterer:
 
     def _fit_values(self, spark: SparkSession, values: DataFrame, columns: list[str]) -> ClusterModel:
         probs = {c: [(2 * i + 1) / (2 * self._k(c)) for i in range(self._k(c))] for c in columns}
+        edge_probs = [j / self.bins for j in range(1, self.bins)]
         summary = {
             r["measure"]: r
             for r in values.groupBy("measure")
@@ -138,6 +145,12 @@ class ValueClusterer:
                     ).alias(f"q_{i}")
                     for i, c in enumerate(columns)
                 ],
+                *[
+                    F.percentile_approx(
+                        F.when(F.col("measure") == c, F.col("value")), F.lit(edge_probs), 10000
+                    ).alias(f"e_{i}")
+                    for i, c in enumerate(columns)
+                ],
             )
             .collect()
         }
@@ -167,6 +180,14 @@ class ValueClusterer:
             if not centers.get(c):
                 fitted[c] = ColumnClusters([], [], c in self.descending)
         active = {c: centers[c] for c in columns if c not in fitted}
+        if active:
+            edges = {
+                c: sorted(set(float(x) for x in summary[c][f"e_{i}"]))
+                for i, c in enumerate(columns)
+                if c in active
+            }
+            for c, bins in self._bin_summary(values, edges).items():
+                active[c] = _lloyd_on_bins(active[c], bins)
         rounds = 0
         while active and rounds < self.max_rounds:
             rounds += 1
@@ -193,6 +214,26 @@ class ValueClusterer:
             raise RuntimeError(f"clustering of {sorted(active)} did not settle in {self.max_rounds} rounds")
         return ClusterModel(fitted, rounds)
 
+    @staticmethod
+    def _bin_summary(values: DataFrame, edges: dict[str, list[float]]) -> dict[str, list[tuple[float, float]]]:
+        """Weight and mean of each bin between consecutive edges; ``measures x bins`` rows."""
+        idx = None
+        for c, e in edges.items():
+            arr = F.array(*[F.lit(x) for x in e]) if e else F.array().cast("array<double>")
+            expr = F.size(F.filter(arr, lambda x: x < F.col("value")))
+            idx = F.when(F.col("measure") == c, expr) if idx is None else idx.when(F.col("measure") == c, expr)
+        rows = (
+            values.where(F.col("measure").isin(list(edges)))
+            .withColumn("bin", idx)
+            .groupBy("measure", "bin")
+            .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("s"))
+            .collect()
+        )
+        out: dict[str, list[tuple[float, float]]] = {}
+        for r in rows:
+            out.setdefault(r["measure"], []).append((r["s"] / r["n"], r["n"]))
+        return out
+
     @staticmethod
     def _round(values: DataFrame, active: dict[str, list[float]]) -> dict[str, list[tuple]]:
         pos = None
@@ -217,6 +258,29 @@ class ValueClusterer:
         return out
 
 
+def _lloyd_on_bins(centers: list[float], bins: list[tuple[float, float]], max_iter: int = 1000) -> list[float]:
+    """Weighted Lloyd iterations on bin means; a start for the exact rounds, not the answer."""
+    pts = sorted(bins)
+    cur = list(centers)
+    for _ in range(max_iter):
+        cuts = _midpoints(cur)
+        sums = [0.0] * len(cur)
+        wts = [0.0] * len(cur)
+        j = 0
+        for x, w in pts:
+            while j < len(cuts) and x > cuts[j]:
+                j += 1
+            sums[j] += x * w
+            wts[j] += w
+        if any(w == 0 for w in wts):
+            return cur
+        new = [s_ / w for s_, w in zip(sums, wts)]
+        if new == cur:
+            break
+        cur = new
+    return cur
+
+
 def _midpoints(centers: list[float]) -> list[float]:
     return [(a + b) / 2.0 for a, b in zip(centers, centers[1:])]
 
