@@ -1,0 +1,81 @@
+"""Multi-class boosted trees as one binary MLlib GBT per class.
+
+MLlib's GBTClassifier is binary. Each class gets its own one-against-rest model, the
+models are fitted concurrently from driver threads (each fit is a sequence of
+distributed Spark jobs), and their positive-class probabilities are normalised to sum
+to one with column expressions. ``min_child`` maps to ``minInstancesPerNode``, the
+nearest MLlib control to a minimum child weight.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass
+class BoostedClassesModel:
+    classes: list[int]
+    models: list[GBTClassificationModel]
+
+    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
+        out = df
+        for c, m in zip(self.classes, self.models):
+            m = m.copy()
+            m.setFeaturesCol(features)
+            m.setProbabilityCol(f"_prob_{c}").setRawPredictionCol(f"_raw_{c}").setPredictionCol(f"_pred_{c}")
+            out = m.transform(out).withColumn(f"_p_{c}", vector_to_array(f"_prob_{c}")[1])
+            out = out.drop(f"_prob_{c}", f"_raw_{c}", f"_pred_{c}")
+        total = sum((F.col(f"_p_{c}") for c in self.classes), F.lit(0.0))
+        out = out.withColumns({f"p{c}": F.col(f"_p_{c}") / total for c in self.classes})
+        best = F.lit(self.classes[0])
+        best_p = F.col(f"p{self.classes[0]}")
+        for c in self.classes[1:]:
+            better = F.col(f"p{c}") > best_p
+            best = F.when(better, F.lit(c)).otherwise(best)
+            best_p = F.greatest(best_p, F.col(f"p{c}"))
+        return out.withColumn("prediction", best.cast("int")).drop(*[f"_p_{c}" for c in self.classes])
+
+    def save(self, path: str) -> None:
+        for c, m in zip(self.classes, self.models):
+            m.write().overwrite().save(f"{path}/class_{c}")
+
+
+def fit_boosted_classes(
+    train: DataFrame,
+    classes: list[int],
+    label: str = "label",
+    features: str = "features",
+    rounds: int = 100,
+    depth: int = 6,
+    rate: float = 0.3,
+    min_child: int = 1,
+    seed: int = 0,
+    max_bins: int = 64,
+) -> BoostedClassesModel:
+    data = train.select(features, F.col(label).cast("int").alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_one(c: int) -> GBTClassificationModel:
+        est = GBTClassifier(
+            featuresCol=features,
+            labelCol="_bin",
+            maxIter=rounds,
+            maxDepth=depth,
+            stepSize=rate,
+            minInstancesPerNode=min_child,
+            seed=seed,
+            maxBins=max_bins,
+            checkpointInterval=-1,
+        )
+        return est.fit(data.withColumn("_bin", (F.col("_y") == c).cast("double")))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
+        models = list(pool.map(fit_one, classes))
+    data.unpersist()
+    return BoostedClassesModel(list(classes), models)
