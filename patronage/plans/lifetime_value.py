@@ -162,3 +162,52 @@ per AS (
 )
 SELECT customer_id, CAST(observed_revenue AS DOUBLE) AS observed_revenue, CAST(future_revenue AS DOUBLE) AS future_revenue
 FROM per WHERE n_obs > 0"""
+
+
+def ltv_tier_classifier_of(
+    tiers: DataFrame,
+    test_share: float = 0.05,
+    seed: int = 56,
+    rounds: int = 100,
+    depth: int = 5,
+    rate: float = 0.1,
+    model_path: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Boosted trees predicting the LTV tier from observation features.
+
+    Returns per-customer predictions (customer_id, split, ltv_tier, predicted_tier) and
+    the train and test accuracy table. Features never include customer_id or future revenue.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    from patronage.learning.boosting import fit_boosted_classes
+    from patronage.operators.splits import holdout_split
+
+    wide, seg = with_segment_indicators(tiers)
+    feats = LTV_FEATURES + seg
+    data = (
+        VectorAssembler(inputCols=feats, outputCol="features")
+        .transform(holdout_split(wide, "customer_id", test_share, seed).withColumns(
+            {c: F.col(c).cast("double") for c in feats}
+        ))
+        .withColumn("label", F.col("ltv_tier"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    train = data.where(F.col("split") == "train")
+    classes = sorted(r[0] for r in train.select("ltv_tier").distinct().collect())
+    model = fit_boosted_classes(train, classes, rounds=rounds, depth=depth, rate=rate, seed=seed)
+    if model_path:
+        model.save(model_path)
+    scored = model.transform(data).select(
+        "customer_id", "split", "ltv_tier", F.col("prediction").cast("int").alias("predicted_tier")
+    )
+    accuracy = scored.groupBy("split").agg(
+        F.avg((F.col("predicted_tier") == F.col("ltv_tier")).cast("double")).alias("accuracy")
+    )
+    return scored, accuracy
+
+
+def ltv_tier_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted LTV tier of every trimmed-cohort customer, with its train/test side."""
+    scored, _ = ltv_tier_classifier_of(lifetime_value_tiers(spark, source_dir))
+    return scored

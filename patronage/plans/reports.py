@@ -255,3 +255,16 @@ VALIDATE_INVOICE_LINES_SQL = f"""SELECT invoice_no, stock_code, description, qua
        CASE WHEN invoice_date IS NULL THEN 'no_date' WHEN ts IS NULL THEN 'bad_date'
             WHEN customer_id IS NULL THEN 'no_customer' END AS reject_reason
 FROM (SELECT *, {INVOICE_TS_SQL} AS ts FROM invoice_lines)"""
+
+DAILY_COUNTRY_REVENUE_SQL = f"""SELECT CAST(ts AS DATE) AS invoice_day, country, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices, CAST(sum(CAST(quantity AS DOUBLE) * unit_price) AS DOUBLE) AS revenue
+FROM (SELECT *, {INVOICE_TS_SQL} AS ts FROM invoice_lines) WHERE ts IS NOT NULL
+GROUP BY ALL"""
+
+CLEAN_LINES_SQL = f"""WITH {KEPT_LINES_CTE}
+SELECT DISTINCT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country, ingest_ts
+FROM kept"""
+
+INVOICE_CSV_SQL = f"""SELECT invoice_no, stock_code, description, quantity, {INVOICE_TS_SQL} AS invoice_ts, unit_price,
+       customer_id, country
+FROM invoice_lines"""

@@ -137,3 +137,25 @@ def rfm_cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_segment_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-customer scatter points (segment, recency, frequency, revenue), every customer."""
     return segment_points(_segments(spark, source_dir))
+
+
+SEGMENT_FILE_SCHEMA = (
+    "customer_id bigint, recency bigint, frequency bigint, revenue double, recency_cluster int, "
+    "frequency_cluster int, revenue_cluster int, overall_score int"
+)
+
+
+def export_segment_files(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the segment table as header CSV, one subfolder per segment, then read the result back.
+
+    The folder switches to the new files only once they are complete (see ``export_by_segment``).
+    """
+    from patronage.session import new_work_dir
+    from patronage.sources.sinks import current_export, export_by_segment
+
+    target = target or new_work_dir(spark, "segment_files")
+    export_by_segment(rfm_segmentation(spark, source_dir), target)
+    back = spark.read.option("header", True).schema(SEGMENT_FILE_SCHEMA + ", segment string").csv(
+        current_export(spark, target)
+    )
+    return back.select(*RFM_COLUMNS)
