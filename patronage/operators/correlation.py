@@ -20,6 +20,11 @@ def _pair_corr(a: str, b: str):
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / denom)
 
 
+def _clamp(c):
+    """Keep rounding from leaving [-1, 1]; NULL stays NULL (greatest/least would skip it)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
+
+
 def correlation_pairs(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     """Long table (feature_a, feature_b, correlation) for every ordered pair, diagonal included."""
     pairs = pairs or [(a, b) for a in columns for b in columns]
@@ -30,9 +35,7 @@ def correlation_pairs(df: DataFrame, columns: list[str], pairs: list[tuple[str,
         F.struct(
             F.lit(a).alias("feature_a"),
             F.lit(b).alias("feature_b"),
-            F.least(F.greatest(F.col(f"c{index[tuple(sorted((a, b)))]}"), F.lit(-1.0)), F.lit(1.0)).alias(
-                "correlation"
-            ),
+            _clamp(F.col(f"c{index[tuple(sorted((a, b)))]}")).alias("correlation"),
         )
         for a, b in pairs
     ]
