@@ -12,12 +12,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.learning.sizing import right_sized
+
 
 @dataclass
 class BoostedClassesModel:
@@ -59,7 +60,7 @@ def fit_boosted_classes(
     seed: int = 0,
     max_bins: int = 64,
 ) -> BoostedClassesModel:
-    data = train.select(features, F.col(label).cast("int").alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = right_sized(train.select(features, F.col(label).cast("int").alias("_y")))
 
     def fit_one(c: int) -> GBTClassificationModel:
         est = GBTClassifier(

@@ -30,10 +30,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.learning.sizing import right_sized
+
 
 @dataclass
 class ColumnClusters:
@@ -118,11 +119,10 @@ class ValueClusterer:
                 )
             ).alias("m")
         ).select("m.measure", "m.value")
-        values = (
+        values = right_sized(
             stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
             .groupBy("measure", "value")
             .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
             return self._fit_values(spark, values, columns)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.learning.artefacts import exists, load_json, save_json
+from patronage.learning.sizing import right_sized
 from patronage.operators.clustering import ClusterModel, ValueClusterer
 from patronage.operators.encoding import CategoryEncoder
 from patronage.operators.profile import rate_by
@@ -153,7 +154,7 @@ class ResponseModel:
         )
         trees = GBTClassifier(
             maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, checkpointInterval=-1, maxBins=64
-        ).fit(vec)
+        ).fit(right_sized(vec.select("features", "label")))
         return cls(clusters, encoder, fills, trees)
 
 
