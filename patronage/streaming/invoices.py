@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions import invoice_ts, line_revenue
@@ -73,7 +74,9 @@ def _new_rows(batch: DataFrame, table: str, columns: list[str]) -> DataFrame:
     if not exists(spark, table):
         return fresh
     dates = [r[0] for r in fresh.select(F.to_date("ingest_ts")).distinct().collect()]
-    old = spark.read.parquet(table).where(F.col("ingest_date").isin(dates)).select(*columns)
+    # An explicit schema: a batch that wrote no rows leaves a folder without data files.
+    schema = T.StructType(fresh.schema.fields + [T.StructField("ingest_date", T.DateType())])
+    old = spark.read.schema(schema).parquet(table).where(F.col("ingest_date").isin(dates)).select(*columns)
     cond = [fresh[c].eqNullSafe(old[c]) for c in columns]
     return fresh.join(old, cond, "left_anti")
 
