@@ -55,12 +55,26 @@ def purchase_timeline(kept: DataFrame) -> DataFrame:
     """Each kept line with its position ``seq`` (1..) per customer and days since the previous line.
 
     Positions are built in three levels so every window partition has a natural bound:
-    (1) lines per (customer, day), numbered over the customer's days; (2) lines per
-    (customer, time) within a day, numbered over that day's times; (3) lines sharing one
-    invoice time, numbered among themselves. ``seq`` is the sum of the three offsets.
+    lines sharing one invoice time are numbered among themselves; invoice times are
+    numbered within their (customer, day); days are numbered over the customer's days.
+    ``seq`` is the sum of the three offsets. The time and day levels are derived from
+    the line-level window, so the lines are scanned and shuffled once and the three
+    branches share that exchange.
     """
     lines = kept.withColumn("purchase_day", F.to_date("invoice_ts"))
-    per_day = lines.groupBy("customer_id", "purchase_day").agg(F.count(F.lit(1)).alias("_n_day"))
+    by_time = Window.partitionBy("customer_id", "invoice_ts")
+    numbered = lines.withColumns(
+        {
+            "_line_no": F.row_number().over(by_time.orderBy(*TIMELINE_ORDER[1:])),
+            "_n_ts": F.count(F.lit(1)).over(by_time),
+        }
+    )
+    per_ts = numbered.where(F.col("_line_no") == 1).select("customer_id", "purchase_day", "invoice_ts", "_n_ts")
+    wt = Window.partitionBy("customer_id", "purchase_day").orderBy("invoice_ts")
+    ts_offsets = per_ts.select(
+        "customer_id", "invoice_ts", (F.sum("_n_ts").over(wt) - F.col("_n_ts")).alias("_ts_offset")
+    )
+    per_day = per_ts.groupBy("customer_id", "purchase_day").agg(F.sum("_n_ts").alias("_n_day"))
     wd = Window.partitionBy("customer_id").orderBy("purchase_day")
     day_offsets = per_day.select(
         "customer_id",
@@ -68,18 +82,7 @@ def purchase_timeline(kept: DataFrame) -> DataFrame:
         (F.sum("_n_day").over(wd) - F.col("_n_day")).alias("_day_offset"),
         F.datediff(F.col("purchase_day"), F.lag("purchase_day", 1).over(wd)).cast("int").alias("_day_gap"),
     )
-    per_ts = lines.groupBy("customer_id", "purchase_day", "invoice_ts").agg(F.count(F.lit(1)).alias("_n_ts"))
-    wt = Window.partitionBy("customer_id", "purchase_day").orderBy("invoice_ts")
-    ts_offsets = per_ts.select(
-        "customer_id",
-        "invoice_ts",
-        (F.sum("_n_ts").over(wt) - F.col("_n_ts")).alias("_ts_offset"),
-    )
-    wl = Window.partitionBy("customer_id", "invoice_ts").orderBy(*TIMELINE_ORDER[1:])
-    numbered = lines.withColumn("_line_no", F.row_number().over(wl))
-    out = numbered.join(ts_offsets, ["customer_id", "invoice_ts"]).join(
-        day_offsets, ["customer_id", "purchase_day"]
-    )
+    out = numbered.join(ts_offsets, ["customer_id", "invoice_ts"]).join(day_offsets, ["customer_id", "purchase_day"])
     first_of_day = (F.col("_ts_offset") == 0) & (F.col("_line_no") == 1)
     return out.select(
         "customer_id",
