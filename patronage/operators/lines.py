@@ -14,9 +14,15 @@ from patronage.functions import invoice_ts, line_revenue
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines plus ``invoice_ts`` (parsed invoice date) and ``revenue``."""
-    return lines.withColumns(
-        {"invoice_ts": invoice_ts("invoice_date"), "revenue": line_revenue()}
+    """Raw lines plus ``invoice_ts`` (parsed invoice date) and ``revenue``.
+
+    The parsed time comes out of a one-element generator. Filters on ``invoice_ts``
+    (kept lines, periods) then read the parsed value: Catalyst cannot push a predicate
+    on a generator's output below it, whereas through a plain projection it would
+    inline the whole regex parse into every predicate and run it once per predicate.
+    """
+    return lines.withColumn("revenue", line_revenue()).select(
+        "*", F.explode(F.array(invoice_ts("invoice_date"))).alias("invoice_ts")
     )
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.functions import invoice_ts, line_revenue
 from patronage.learning.artefacts import exists
+from patronage.operators.lines import typed_lines
 from patronage.operators.measures import customer_measures
 from patronage.plans.segmentation import RFM_COLUMNS, fit_rfm_clusters, score_rfm
 from patronage.sources.tables import INVOICE_LINES_SCHEMA
@@ -49,7 +49,7 @@ def invoice_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def _typed(stream: DataFrame) -> DataFrame:
-    return stream.withColumns({"invoice_ts": invoice_ts("invoice_date"), "revenue": line_revenue()})
+    return typed_lines(stream)
 
 
 def _kept(stream: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.functions import invoice_ts
 from patronage.operators.lines import kept_lines
 from patronage.plans.segmentation import rfm_segments
 from patronage.sources import INVOICE_LINES_SCHEMA
@@ -84,7 +85,7 @@ def test_daily_country_revenue_stream(spark, arrivals, tmp_path):
     table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     _two_phases(spark, files, tmp_path, lambda land: inv.stream_daily_country_revenue(inv.invoice_stream(spark, land), table, ck))
     got = inv.read_daily_country_revenue(spark, table)
-    typed = all_rows.withColumn("ts", inv.invoice_ts("invoice_date")).where(F.col("ts").isNotNull())
+    typed = all_rows.withColumn("ts", invoice_ts("invoice_date")).where(F.col("ts").isNotNull())
     expect = typed.groupBy(F.to_date("ts").alias("invoice_day"), "country").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"),
