@@ -13,7 +13,10 @@ Fitting runs Lloyd's algorithm:
    so they are spread over the range even when a few values dominate the counts. One
    more aggregate summarises each column into at most ``bins`` weighted bins (edges at
    approximate quantiles of the distinct values); Lloyd's algorithm runs on that bounded
-   summary on the driver first, so the exact rounds below start close to the answer.
+   summary on the driver first. Then a windowed pass summarises values exactly between
+   the cuts and in fine bins inside a narrow window around each cut; Lloyd on that lands
+   within one fine bin of the exact fixed point, so the exact rounds below usually
+   settle in one pass instead of dozens.
 3. Each round assigns values by the midpoints between sorted centres and aggregates
    count, weighted sum, min and max per cluster: ``measures x k`` rows reach the driver.
 4. The partition is stable when the new means keep every cluster's range on its own
@@ -30,6 +33,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +102,20 @@ class ValueClusterer:
     """
 
     def __init__(
-        self, k: int | dict[str, int], descending: tuple[str, ...] = (), max_rounds: int = 500, bins: int = 256
+        self,
+        k: int | dict[str, int],
+        descending: tuple[str, ...] = (),
+        max_rounds: int = 500,
+        bins: int = 256,
+        refinements: int = 4,
+        fine: int = 2048,
     ):
         self.k = k
         self.descending = set(descending)
         self.max_rounds = max_rounds
         self.bins = bins
+        self.refinements = refinements
+        self.fine = fine
 
     def _k(self, column: str) -> int:
         return self.k[column] if isinstance(self.k, dict) else self.k
@@ -188,6 +201,10 @@ class ValueClusterer:
             }
             for c, bins in self._bin_summary(values, edges).items():
                 active[c] = _lloyd_on_bins(active[c], bins)
+            for _ in range(self.refinements):
+                moved = self._refine(values, active)
+                if not moved:
+                    break
         rounds = 0
         while active and rounds < self.max_rounds:
             rounds += 1
@@ -216,15 +233,21 @@ class ValueClusterer:
 
     @staticmethod
     def _bin_summary(values: DataFrame, edges: dict[str, list[float]]) -> dict[str, list[tuple[float, float]]]:
-        """Weight and mean of each bin between consecutive edges; ``measures x bins`` rows."""
-        idx = None
+        """Weight and mean of each bin between consecutive edges; ``measures x bins`` rows.
+
+        Bins are assigned with MLlib's Bucketizer (a binary search per value on the JVM).
+        """
+        from functools import reduce
+
+        from pyspark.ml.feature import Bucketizer
+
+        parts = []
         for c, e in edges.items():
-            arr = F.array(*[F.lit(x) for x in e]) if e else F.array().cast("array<double>")
-            expr = F.size(F.filter(arr, lambda x: x < F.col("value")))
-            idx = F.when(F.col("measure") == c, expr) if idx is None else idx.when(F.col("measure") == c, expr)
+            splits = [-float("inf")] + list(e) + [float("inf")]
+            b = Bucketizer(splits=splits, inputCol="value", outputCol="bin", handleInvalid="keep")
+            parts.append(b.transform(values.where(F.col("measure") == c)))
         rows = (
-            values.where(F.col("measure").isin(list(edges)))
-            .withColumn("bin", idx)
+            reduce(DataFrame.unionByName, parts)
             .groupBy("measure", "bin")
             .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("s"))
             .collect()
@@ -234,6 +257,60 @@ class ValueClusterer:
             out.setdefault(r["measure"], []).append((r["s"] / r["n"], r["n"]))
         return out
 
+    def _refine(self, values: DataFrame, active: dict[str, list[float]]) -> bool:
+        """One summary pass around the current cuts, then Lloyd on it; True if a cut left its window.
+
+        Each cut gets a window of a quarter of its centre gap on either side, split into
+        ``fine`` equal bins; values between windows are totalled per gap. While the cuts
+        stay inside their windows those totals are exact, so Lloyd on the summary lands
+        within one fine bin of the exact fixed point. ``measures x (k + fine x (k - 1))``
+        rows reach the driver.
+        """
+        v = F.col("value")
+        key = None
+        wins: dict[str, list[tuple[float, float]]] = {}
+        for c, centers in active.items():
+            if len(centers) < 2:
+                continue
+            cuts = _midpoints(centers)
+            win = [
+                (cut - (centers[j + 1] - centers[j]) / 4.0, cut + (centers[j + 1] - centers[j]) / 4.0)
+                for j, cut in enumerate(cuts)
+            ]
+            wins[c] = win
+            gap = F.lit(0)
+            for lo, hi in win:
+                gap = gap + (v > F.lit(hi)).cast("int")
+            cell = F.struct(F.lit(-1).alias("w"), gap.alias("b"))
+            for j in reversed(range(len(win))):
+                lo, hi = win[j]
+                fine_bin = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * self.fine), F.lit(self.fine - 1))
+                cell = F.when(
+                    (v >= F.lit(lo)) & (v <= F.lit(hi)),
+                    F.struct(F.lit(j).alias("w"), fine_bin.cast("int").alias("b")),
+                ).otherwise(cell)
+            key = F.when(F.col("measure") == c, cell) if key is None else key.when(F.col("measure") == c, cell)
+        if key is None:
+            return False
+        rows = (
+            values.where(F.col("measure").isin(list(wins)))
+            .withColumn("cell", key)
+            .groupBy("measure", "cell")
+            .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("s"))
+            .collect()
+        )
+        points: dict[str, list[tuple[float, float]]] = {}
+        for r in rows:
+            points.setdefault(r["measure"], []).append((r["s"] / r["n"], r["n"]))
+        moved = False
+        for c, pts in points.items():
+            new = _lloyd_on_bins(active[c], pts)
+            cuts = _midpoints(new)
+            if len(new) != len(active[c]) or any(not (lo < cut < hi) for cut, (lo, hi) in zip(cuts, wins[c])):
+                moved = True
+            active[c] = new
+        return moved
+
     @staticmethod
     def _round(values: DataFrame, active: dict[str, list[float]]) -> dict[str, list[tuple]]:
         pos = None
@@ -259,26 +336,21 @@ class ValueClusterer:
 
 
 def _lloyd_on_bins(centers: list[float], bins: list[tuple[float, float]], max_iter: int = 1000) -> list[float]:
-    """Weighted Lloyd iterations on bin means; a start for the exact rounds, not the answer."""
-    pts = sorted(bins)
-    cur = list(centers)
+    """Weighted Lloyd iterations on bin means (NumPy); a start for the exact rounds, not the answer."""
+    pts = np.array(sorted(bins), dtype=float)
+    x, w = pts[:, 0], pts[:, 1]
+    cur = np.array(centers, dtype=float)
     for _ in range(max_iter):
-        cuts = _midpoints(cur)
-        sums = [0.0] * len(cur)
-        wts = [0.0] * len(cur)
-        j = 0
-        for x, w in pts:
-            while j < len(cuts) and x > cuts[j]:
-                j += 1
-            sums[j] += x * w
-            wts[j] += w
-        if any(w == 0 for w in wts):
-            return cur
-        new = [s_ / w for s_, w in zip(sums, wts)]
-        if new == cur:
+        cuts = (cur[:-1] + cur[1:]) / 2.0
+        idx = np.searchsorted(cuts, x, side="left")
+        wts = np.bincount(idx, weights=w, minlength=len(cur))
+        if np.any(wts == 0):
+            break
+        new = np.bincount(idx, weights=w * x, minlength=len(cur)) / wts
+        if np.array_equal(new, cur):
             break
         cur = new
-    return cur
+    return [float(c) for c in cur]
 
 
 def _midpoints(centers: list[float]) -> list[float]:
