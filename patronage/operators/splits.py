@@ -47,5 +47,5 @@ def stratified_folds(
     return with_h.join(F.broadcast(cuts), label).withColumn("fold", fold.cast("int")).drop("_h", "_cuts")
 
 
-# DuckDB form of key_fraction, for reference queries.
+# DuckDB form of key_fraction, for the SQL statements the tests compare with.
 KEY_FRACTION_SQL = "(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"

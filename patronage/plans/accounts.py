@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.lines import kept_lines
-from patronage.plans.reference_sql import KEPT_LINES_CTE
+from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.sources import read_table
 
 
@@ -54,7 +54,7 @@ def account_project_revenue(spark: SparkSession, source_dir: str, as_of=dt.date(
     )
 
 
-# Reference queries (DuckDB) for the two jobs above, with as_of 2011-06-30.
+# DuckDB statements of what the two jobs above return (as_of 2011-06-30), used by the tests.
 
 ACTIVE_PROJECTS_SQL = """SELECT opportunity_id, account_id, opportunity_name, stage, amount, start_date, end_date
 FROM projects WHERE start_date <= DATE '2011-06-30' AND DATE '2011-06-30' <= end_date"""

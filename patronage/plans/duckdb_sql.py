@@ -1,6 +1,6 @@
-"""Shared SQL text for the DuckDB reference queries that test the Spark jobs.
+"""Shared SQL text for the DuckDB statements that the tests compare the Spark jobs with.
 
-Each job module keeps its own reference query as a top-level constant beside the
+Each job module keeps its own statement as a top-level constant beside the
 code; the fragments here are the common first steps (typing and filtering lines)
 written once. The SQL runs over views named after the landed tables.
 """

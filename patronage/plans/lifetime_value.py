@@ -20,7 +20,7 @@ from patronage.operators.correlation import target_correlations
 from patronage.operators.lines import kept_lines
 from patronage.operators.periods import period_measures
 from patronage.operators.quantiles import approx_trim_above_quantile, exact_quantiles, trim_above_quantile
-from patronage.plans.reference_sql import KEPT_LINES_CTE
+from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.plans.segmentation import RFM_COLUMNS, fit_rfm_clusters, score_rfm
 from patronage.sources import read_table
 

@@ -26,6 +26,7 @@ from patronage.operators.splits import holdout_split
 from patronage.operators.uplift import offer_uplift, uptick
 from patronage.plans.segmentation import rfm_segments
 from patronage.operators.lines import kept_lines
+from patronage import __version__
 from patronage.session import work_root
 from patronage.sources import read_table
 
@@ -159,7 +160,8 @@ class ResponseModel:
 
 
 def _model_dir(spark: SparkSession, source_dir: str) -> str:
-    digest = hashlib.md5(source_dir.encode()).hexdigest()[:16]
+    # Keyed by the tables and the library version, so a model saved by other code is never loaded.
+    digest = hashlib.md5(f"{source_dir}|{__version__}".encode()).hexdigest()[:16]
     return f"{work_root(spark)}/patronage/models/response/{digest}"
 
 

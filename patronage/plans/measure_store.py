@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patronage.learning.artefacts import exists, load_json, save_json
 from patronage.operators.lines import kept_lines
-from patronage.plans.reference_sql import KEPT_LINES_CTE
+from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.session import new_work_dir
 from patronage.sources import read_table
 
@@ -102,7 +102,7 @@ def customer_measures_upsert(
     return store.table()
 
 
-# Reference query (DuckDB): the same measures computed over every kept line at once.
+# DuckDB statement of the same measures computed over every kept line at once, used by the tests.
 CUSTOMER_MEASURES_SQL = f"""WITH {KEPT_LINES_CTE}
 SELECT customer_id, min(invoice_ts) AS first_invoice_ts, max(invoice_ts) AS last_invoice_ts,
        CAST(count(*) AS BIGINT) AS frequency, CAST(sum(revenue) AS DOUBLE) AS revenue

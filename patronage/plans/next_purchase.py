@@ -19,7 +19,7 @@ from patronage.operators.cadence import day_gaps, gap_summary, purchase_days, pu
 from patronage.operators.correlation import correlation_pairs
 from patronage.operators.lines import kept_lines, period
 from patronage.operators.periods import days_to_next_purchase, period_measures
-from patronage.plans.reference_sql import KEPT_LINES_CTE
+from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.plans.segmentation import RFM_COLUMNS, fit_rfm_clusters, score_rfm
 from patronage.sources import read_table
 
@@ -113,7 +113,7 @@ def customer_purchase_timeline(spark: SparkSession, source_dir: str) -> DataFram
     return purchase_timeline(_kept(spark, source_dir))
 
 
-# Reference queries (DuckDB) for the exact jobs above.
+# DuckDB statements of what the exact jobs above return, used by the tests.
 
 NEXT_PURCHASE_LABELS_SQL = f"""WITH {KEPT_LINES_CTE},
 per AS (

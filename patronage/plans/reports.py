@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from patronage.functions import invoice_date_format, invoice_ts, month_start
 from patronage.operators.lines import kept_lines, validate_lines
 from patronage.operators.measures import customer_measures
-from patronage.plans.reference_sql import INVOICE_TS_SQL, KEPT_LINES_CTE
+from patronage.plans.duckdb_sql import INVOICE_TS_SQL, KEPT_LINES_CTE
 from patronage.sources import read_table
 
 
@@ -193,7 +193,7 @@ def validate_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_lines(_lines(spark, source_dir))
 
 
-# Reference queries (DuckDB) stating what the exact jobs above return.
+# DuckDB statements of what the exact jobs above return, used by the tests.
 
 CUSTOMER_RFM_MEASURES_SQL = f"""WITH {KEPT_LINES_CTE},
 per AS (

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and helpers that compare a job with its reference SQL."""
+"""Shared fixtures: one local Spark session and helpers that compare a job with its DuckDB statement."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9, abs_tol: float =
     """Compare two row multisets, order ignored, floats within tolerance."""
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the reference"
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from DuckDB"
     for x, y in zip(a, b):
         assert len(x) == len(y)
         for u, v in zip(x, y):

@@ -1,4 +1,4 @@
-"""More exact jobs against their DuckDB reference queries on the sf0.01 tables."""
+"""More exact jobs against their DuckDB statements on the sf0.01 tables."""
 
 import pytest
 
@@ -18,5 +18,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, duck, job, sql):
+def test_matches_duckdb(spark, duck, job, sql):
     compare_with_sql(job(spark, data_dir()), duck, sql)
