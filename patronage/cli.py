@@ -78,8 +78,29 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(f"patronage-{args.job}", args.master)
-    result = JOBS[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
-    result.write.mode("errorifexists").parquet(args.out)
+    kwargs = {k: _value(v) for k, v in params.items()}
+    if args.job == "validate_invoice_lines":
+        reports.write_validated_lines(
+            reports.validate_invoice_lines(spark, args.tables), f"{args.out}/clean", f"{args.out}/quarantine"
+        )
+        return
+    if args.job == "ltv_tier_classifier":
+        tiers = lifetime_value.lifetime_value_tiers(spark, args.tables, **kwargs)
+        scored, accuracy = lifetime_value.ltv_tier_classifier_of(tiers, model_path=f"{args.out}/model")
+        scored.write.mode("errorifexists").parquet(f"{args.out}/predictions")
+        accuracy.write.mode("errorifexists").parquet(f"{args.out}/accuracy")
+        return
+    if args.job == "churn_scores":
+        scores = churn.churn_scores(spark, args.tables)
+        scores.write.mode("errorifexists").parquet(f"{args.out}/scores")
+        churn.churn_accuracy(scores).write.mode("errorifexists").parquet(f"{args.out}/accuracy")
+        churn.churn_feature_importance(spark, args.tables).write.mode("errorifexists").parquet(f"{args.out}/importance")
+        churn.churn_glm(spark, args.tables).write.mode("errorifexists").parquet(f"{args.out}/glm")
+        return
+    if args.job == "next_purchase_classifier":
+        kwargs.setdefault("model_path", f"{args.out}/model")
+    result = JOBS[args.job](spark, args.tables, **kwargs)
+    result.write.mode("errorifexists").parquet(args.out if args.job != "next_purchase_classifier" else f"{args.out}/scores")
 
 
 if __name__ == "__main__":

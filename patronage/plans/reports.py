@@ -193,6 +193,17 @@ def validate_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_lines(_lines(spark, source_dir))
 
 
+def write_validated_lines(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Usable lines to the clean table, rejected ones (with their reason) to the quarantine.
+
+    The validated frame is persisted so the raw lines are read and parsed once for both writes.
+    """
+    v = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    v.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("errorifexists").parquet(clean_path)
+    v.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    v.unpersist()
+
+
 # DuckDB statements of what the exact jobs above return, used by the tests.
 
 CUSTOMER_RFM_MEASURES_SQL = f"""WITH {KEPT_LINES_CTE},
