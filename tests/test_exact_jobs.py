@@ -12,6 +12,7 @@ CASES = [
     (next_purchase.customer_purchase_timeline, next_purchase.CUSTOMER_PURCHASE_TIMELINE_SQL),
     (profiles.subscriber_holdout_split, profiles.HOLDOUT_SPLIT_SQL),
     (churn.subscriber_column_roles, churn.COLUMN_ROLES_SQL),
+    (churn.churn_profile, churn.CHURN_PROFILE_SQL),
     (market_response.market_response_breakdowns, market_response.MARKET_RESPONSE_BREAKDOWNS_SQL),
     (market_response.offer_uplift_job, market_response.OFFER_UPLIFT_SQL),
 ]
