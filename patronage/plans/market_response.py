@@ -141,7 +141,8 @@ class ResponseModel:
         cls, split: DataFrame, rounds: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 56
     ) -> "ResponseModel":
         train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-        clusters = fit_history_clusters(train)
+        # History tiers are those of the whole recipient table, as in the history cluster report.
+        clusters = fit_history_clusters(split)
         encoder = CategoryEncoder(binary={}, onehot={})
         levels = CategoryEncoder.fit(train, CATEGORY_FEATURES)
         encoder.onehot = {**levels.onehot, **{c: v for c, v in levels.binary.items()}}
