@@ -125,9 +125,17 @@ def ltv_tier_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     return tier_statistics(tiers)
 
 
-def with_segment_indicators(df: DataFrame, column: str = "segment", prefix: str = "segment") -> tuple[DataFrame, list[str]]:
-    """One 0/1 column per distinct value of ``column`` (at most a handful of segment names)."""
-    levels = sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+def with_segment_indicators(
+    df: DataFrame, column: str = "segment", prefix: str = "segment", max_levels: int = 64
+) -> tuple[DataFrame, list[str]]:
+    """One 0/1 column per distinct value of ``column`` (a handful of segment names).
+
+    At most ``max_levels + 1`` distinct values are fetched; more is an error, not a truncation.
+    """
+    found = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_levels + 1).collect()
+    if len(found) > max_levels:
+        raise ValueError(f"{column} has more than {max_levels} values; not a segment column")
+    levels = sorted(r[0] for r in found)
     names = [f"{prefix}_{lv}" for lv in levels]
     return df.withColumns({n: (F.col(column) == lv).cast("int") for n, lv in zip(names, levels)}), names
 

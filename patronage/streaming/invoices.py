@@ -73,6 +73,7 @@ def _new_rows(batch: DataFrame, table: str, columns: list[str]) -> DataFrame:
     spark = batch.sparkSession
     if not exists(spark, table):
         return fresh
+    # One date per day the micro-batch spans: a handful, used to prune the table's partitions.
     dates = [r[0] for r in fresh.select(F.to_date("ingest_ts")).distinct().collect()]
     # An explicit schema: a batch that wrote no rows leaves a folder without data files.
     schema = T.StructType(fresh.schema.fields + [T.StructField("ingest_date", T.DateType())])
