@@ -4,7 +4,9 @@ MLlib's GBTClassifier is binary. Each class gets its own one-against-rest model,
 models are fitted concurrently from driver threads (each fit is a sequence of
 distributed Spark jobs), and their positive-class probabilities are normalised to sum
 to one with column expressions. ``min_child`` maps to ``minInstancesPerNode``, the
-nearest MLlib control to a minimum child weight.
+nearest MLlib control to a minimum child weight. Every fit checkpoints its running
+predictions every 10 rounds into the shared checkpoint folder, so a lost executor
+costs at most ten rounds of recomputation rather than the whole boosting history.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def fit_boosted_classes(
             minInstancesPerNode=min_child,
             seed=seed,
             maxBins=max_bins,
-            checkpointInterval=-1,
+            checkpointInterval=10,
         )
         return est.fit(data.withColumn("_bin", (F.col("_y") == c).cast("double")))
 

@@ -155,7 +155,7 @@ class ResponseModel:
             .withColumn("label", F.col("conversion").cast("double"))
         )
         trees = GBTClassifier(
-            maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, checkpointInterval=-1, maxBins=64
+            maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, checkpointInterval=10, maxBins=64
         ).fit(right_sized(vec.select("features", "label")))
         return cls(clusters, encoder, fills, trees)
 
