@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from patronage.operators.clustering import ValueClusterer
 from patronage.operators.correlation import target_correlations

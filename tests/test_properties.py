@@ -1,6 +1,5 @@
 """Properties: clustering laws, exact selection against sorting, neighbours against brute force, splits."""
 
-import math
 import random
 
 import numpy as np
