@@ -25,6 +25,11 @@ def holdout_split(df: DataFrame, key: str, test_share: float, seed: int, column:
     )
 
 
+def key_folds(df: DataFrame, key: str, k: int = 2, seed: int = 22) -> DataFrame:
+    """Adds ``fold`` in 0..k-1 from the key hash alone (shuffled, not balanced by class)."""
+    return df.withColumn("fold", F.floor(key_fraction(key, seed) * F.lit(k)).cast("int"))
+
+
 def stratified_folds(
     df: DataFrame, key: str, label: str, k: int = 2, seed: int = 22, accuracy: int = 100000
 ) -> DataFrame:

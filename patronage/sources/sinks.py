@@ -28,3 +28,14 @@ def export_by_segment(df: DataFrame, target: str, segment: str = "segment") -> s
 def current_export(spark: SparkSession, target: str) -> str:
     """The folder the ``_CURRENT`` pointer names."""
     return f"{target.rstrip('/')}/{load_json(spark, target.rstrip('/') + '/_CURRENT')['run']}"
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write a result table (Parquet by default, or CSV with a header); never over an existing path."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.format(fmt).save(path)
