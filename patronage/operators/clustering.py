@@ -109,7 +109,13 @@ class ValueClusterer:
         bins: int = 256,
         refinements: int = 4,
         fine: int = 2048,
+        method: str = "lloyd",
+        seed: int = 0,
     ):
+        if method not in ("lloyd", "mllib"):
+            raise ValueError("method is 'lloyd' or 'mllib'")
+        self.method = method
+        self.seed = seed
         self.k = k
         self.descending = set(descending)
         self.max_rounds = max_rounds
@@ -121,6 +127,8 @@ class ValueClusterer:
         return self.k[column] if isinstance(self.k, dict) else self.k
 
     def fit(self, df: DataFrame, columns: list[str]) -> ClusterModel:
+        if self.method == "mllib":
+            return self._fit_mllib(df, columns)
         spark = df.sparkSession
         stacked = df.select(
             F.explode(
@@ -231,6 +239,24 @@ class ValueClusterer:
             raise RuntimeError(f"clustering of {sorted(active)} did not settle in {self.max_rounds} rounds")
         return ClusterModel(fitted, rounds)
 
+    def _fit_mllib(self, df: DataFrame, columns: list[str]) -> ClusterModel:
+        """MLlib KMeans (k-means|| start) per column; centres depend on the partitioning."""
+        from pyspark.ml.clustering import KMeans
+        from pyspark.ml.feature import VectorAssembler
+
+        fitted: dict[str, ColumnClusters] = {}
+        for c in columns:
+            data = right_sized(
+                VectorAssembler(inputCols=[c], outputCol="_v").transform(
+                    df.select(F.col(c).cast("double").alias(c)).where(F.col(c).isNotNull() & ~F.isnan(c))
+                )
+            )
+            model = KMeans(k=self._k(c), seed=self.seed, featuresCol="_v", maxIter=self.max_rounds).fit(data)
+            centers = sorted(float(v[0]) for v in model.clusterCenters())
+            fitted[c] = ColumnClusters(centers, _midpoints(centers), c in self.descending)
+            data.unpersist()
+        return ClusterModel(fitted, 0)
+
     @staticmethod
     def _bin_summary(values: DataFrame, edges: dict[str, list[float]]) -> dict[str, list[tuple[float, float]]]:
         """Weight and mean of each bin between consecutive edges; ``measures x bins`` rows.

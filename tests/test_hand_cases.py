@@ -144,6 +144,8 @@ def test_one_dimensional_clusters(spark):
     desc = ValueClusterer(3, descending=("v",)).fit(df, ["v"])
     assert [r[0] for r in df.select(asc.rank("v")).collect()] == [0, 0, 1, 1, 2, 2]
     assert [r[0] for r in df.select(desc.rank("v")).collect()] == [2, 2, 1, 1, 0, 0]
+    mllib = ValueClusterer(3, method="mllib", seed=1).fit(df, ["v"])
+    assert [r[0] for r in df.select(mllib.rank("v")).collect()] == [0, 0, 1, 1, 2, 2]
     few = spark.createDataFrame([(1.0,), (1.0,), (7.0,)], "v double")
     m = ValueClusterer(4).fit(few, ["v"])
     assert m.columns["v"].k == 2
