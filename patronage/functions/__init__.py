@@ -8,6 +8,7 @@ from patronage.functions.dates import (
 )
 from patronage.functions.labels import (
     purchase_window_class,
+    recode,
     value_segment,
     yes_no_flag,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "line_revenue",
     "month_start",
     "purchase_window_class",
+    "recode",
     "round_half_even",
     "sanitize_name",
     "sanitize_names",

@@ -40,3 +40,13 @@ def yes_no_flag(text: str | Column) -> Column:
     """'Yes' to 1, 'No' to 0, anything else NULL."""
     t = _col(text)
     return F.when(t == "Yes", F.lit(1)).when(t == "No", F.lit(0)).cast("int")
+
+
+def recode(column: str | Column, mapping: dict, output_type: str = "int") -> Column:
+    """Map listed values to new ones; unlisted values pass through, cast to ``output_type`` (NULL if they
+    do not fit), e.g. 'No'/'Yes' to 0/1 or cluster 0/1/2 to 'Low'/'Mid'/'High'."""
+    c = _col(column)
+    out = c.try_cast(output_type)
+    for src, dst in reversed(list(mapping.items())):
+        out = F.when(c == F.lit(src), F.lit(dst).cast(output_type)).otherwise(out)
+    return out

@@ -37,3 +37,15 @@ def adhoc_summary(
     elif limit is not None:
         out = out.limit(limit)
     return out
+
+
+def rank_by(df: DataFrame, metric: str, ascending: bool = True, start: int = 0, name: str = "rank",
+            tie_break: list[str] | None = None) -> DataFrame:
+    """Number the rows of a small summary by ``metric`` (missing values last), from ``start``.
+
+    The window has no partition, so this is for summaries whose size is bounded (clusters,
+    segments, countries, features), never for customer- or line-level tables.
+    """
+    order = F.asc_nulls_last(metric) if ascending else F.desc_nulls_last(metric)
+    w = Window.orderBy(order, *[F.asc(c) for c in (tie_break or [])])
+    return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("int"))

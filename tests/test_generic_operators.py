@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from patronage.operators.splits import key_folds
-from patronage.operators.summary import adhoc_summary
+from patronage.functions import recode
+from patronage.operators.summary import adhoc_summary, rank_by
 from patronage.sources.csv import read_latin1_csv
 from patronage.sources.sinks import write_table
 
@@ -34,3 +35,14 @@ def test_latin1_csv_round_trip(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("café", 3)]
     write_table(df, str(tmp_path / "out"))
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("café", 3)]
+
+
+def test_rank_by_and_recode(spark):
+    df = spark.createDataFrame([("x", 3.0), ("y", None), ("z", 1.0)], "k string, m double")
+    asc = {r["k"]: r["rank"] for r in rank_by(df, "m").collect()}
+    desc = {r["k"]: r["rank"] for r in rank_by(df, "m", ascending=False, start=1).collect()}
+    assert asc == {"z": 0, "x": 1, "y": 2} and desc == {"x": 1, "z": 2, "y": 3}
+    codes = spark.createDataFrame([("No",), ("Yes",), ("7",), ("maybe",)], "t string")
+    assert [r[0] for r in codes.select(recode("t", {"No": 0, "Yes": 1})).collect()] == [0, 1, 7, None]
+    tiers = spark.createDataFrame([(0,), (2,), (5,)], "c int")
+    assert [r[0] for r in tiers.select(recode("c", {0: "Low", 1: "Mid", 2: "High"}, "string")).collect()] == ["Low", "High", "5"]
