@@ -76,3 +76,20 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a date, datetime or ISO text.
+
+    The value goes through its ISO text, so the wall-clock time is kept whatever the
+    Python process's or the session's time zone is.
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

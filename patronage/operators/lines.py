@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import invoice_ts, line_revenue
+from patronage.functions.dates import ntz_literal
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def period(start=None, end=None, ts: str = "invoice_ts") -> Column:
     """Half-open ``[start, end)`` predicate on a timestamp column; either bound may be open."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) >= ntz_literal(start))
     if end is not None:
-        cond = cond & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) < ntz_literal(end))
     return cond
 
 

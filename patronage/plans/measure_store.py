@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.learning.artefacts import exists, load_json, save_json
+from patronage.functions.dates import ntz_literal
 from patronage.operators.lines import kept_lines
 from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.session import new_work_dir
@@ -93,7 +94,7 @@ def customer_measures_upsert(
     """Build the store from lines that arrived before ``split_at``, merge the later ones (twice, to
     show the rerun is a no-op) and return the stored table."""
     lines = read_table(spark, source_dir, "invoice_lines")
-    at = F.lit(split_at).cast("timestamp_ntz")
+    at = ntz_literal(split_at)
     store = MeasureStore(spark, store_dir or new_work_dir(spark, "customer_measures"))
     store.merge(lines.where(F.col("ingest_ts") < at), f"ingest_ts<{split_at.isoformat()}")
     later = lines.where(F.col("ingest_ts") >= at)

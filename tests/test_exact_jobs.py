@@ -21,3 +21,20 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, duck, job, sql):
     compare_with_sql(job(spark, data_dir()), duck, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (lifetime_value.ltv_future_revenue, lifetime_value.LTV_FUTURE_REVENUE_SQL),
+        (next_purchase.next_purchase_labels, next_purchase.NEXT_PURCHASE_LABELS_SQL),
+    ],
+    ids=["ltv_future_revenue", "next_purchase_labels"],
+)
+def test_periods_ignore_session_time_zone(spark, duck, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        compare_with_sql(job(spark, data_dir()), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
