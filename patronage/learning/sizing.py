@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame
 
 
 def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """``df`` re-partitioned to its size and persisted (memory, spilling to disk)."""
-    rows = df.count()
+    """``df`` persisted (memory, spilling to disk) and re-partitioned to its size.
+
+    The input is persisted before it is counted, so it is computed once; shrinking is a
+    narrow ``coalesce`` over the cached partitions, growing a shuffle into a new cache.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
     want = max(1, math.ceil(rows / rows_per_partition))
-    have = df.rdd.getNumPartitions()
+    have = cached.rdd.getNumPartitions()
     if want < have:
-        out = df.coalesce(want)
-    elif want > have:
-        out = df.repartition(want)
-    else:
-        out = df
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+        return cached.coalesce(want)
+    if want > have:
+        out = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        cached.unpersist()
+        return out
+    return cached
