@@ -38,3 +38,16 @@ def test_scan_is_pruned_and_filtered(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(invoice_date)]" in plan
     assert "ReadSchema: struct<quantity:int,invoice_date:string,unit_price:double,customer_id:bigint>" in plan
+
+
+def test_invoice_time_parsed_once_under_period_filters(spark):
+    import datetime as dt
+
+    from patronage.operators.lines import kept_lines
+    from patronage.sources import read_table
+
+    lines = read_table(spark, data_dir(), "invoice_lines")
+    df = kept_lines(lines, dt.datetime(2011, 3, 1), dt.datetime(2011, 9, 1)).select("customer_id", "invoice_ts")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # One US and one ISO branch of the parse, not one copy per predicate.
+    assert plan.count("try_make_timestamp_ntz") == 2
