@@ -158,14 +158,14 @@ def mixed_documents(
 ) -> DataFrame:
     """``docs`` as the run reads them: in order of position, repeated where a source is, the last one of a source cut.
 
-    Rows that repeat an id and a text count as one. Documents that the mix does not reach,
-    and those without a word, are not in the result. A cut changes only the text column.
+    Rows that repeat an id and a text share one place in the plan and are all read there.
+    Documents that the mix does not reach, and those without a word, are not in the result.
+    A cut changes only the text column.
     """
-    single = docs.dropDuplicates([id_col, text_col])
-    plan = training_mix(single, schedule_of, epochs, most, id_col, text_col, source_col)
+    plan = training_mix(docs, schedule_of, epochs, most, id_col, text_col, source_col).dropDuplicates(["id", "text_hash"])
     reads = plan.select(F.col("id").alias("_id"), "text_hash", F.col("size").alias("_size"), F.explode("passes").alias("_pass"))
     same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("text_hash"))
-    joined = single.join(reads, same)
+    joined = docs.join(reads, same)
     whole = F.col("_pass.words") == F.col("_size")
     cut = F.pandas_udf(first_words, "string")(F.when(~whole, F.col(text_col)), F.col("_pass.words"))
     shown = [F.when(whole, F.col(c)).otherwise(cut).alias(c) if c == text_col else F.col(c) for c in docs.columns]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from patronage.llm.batches import map_texts, utf8
 
 #: Most labelled documents of each class that a fit takes, by a hash of their ids, and the longest text among them.
-SAMPLE_DOCS = {1: 4_000, 0: 12_000}
+SAMPLE_DOCS = {1: 3_000, 0: 9_000}
 SAMPLE_TEXT_BYTES = 16 << 10
 #: Wanted words that one word found in the control group outweighs.
 FALSE_COST = 4
@@ -32,11 +32,15 @@ TOXIC_BYTES = 16_000
 
 def _surroundings(texts: list[bytes]) -> Counter:
     """In how many different surroundings (previous and next word) each word occurs; a copied passage adds one."""
-    seen = set()
+    numbers: dict[bytes, int] = {b"": 0}
+    seen = []
     for text in texts:
-        words = [b"", *text.split(), b""]
-        seen.update(zip(words, words[1:], words[2:]))
-    return Counter(word for _, word, _ in seen)
+        own = np.array([0, *(numbers.setdefault(w, len(numbers)) for w in text.split()), 0], np.uint64)
+        around = (own[:-2] * np.uint64(0x9E3779B97F4A7C15) + own[2:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        seen.append(own[1:-1] << np.uint64(36) | around >> np.uint64(28))
+    different = np.unique(np.concatenate(seen)) if seen else np.zeros(0, np.uint64)
+    counts = np.bincount((different >> np.uint64(36)).astype(np.int64), minlength=len(numbers))
+    return Counter({word: int(counts[i]) for word, i in numbers.items() if counts[i]})
 
 
 def _peculiar(own: Counter, other: Counter, least: int) -> list[bytes]:
