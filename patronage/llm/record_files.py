@@ -31,8 +31,8 @@ from patronage.llm.batches import text_slices, texts
 BLOCK = 64
 #: Reversed Castagnoli polynomial, and the constant that masked checksums add.
 CASTAGNOLI, MASK = 0x82F63B78, 0xA282EAD8
-CACHED_WORDS = 1_000_000
-READ_BYTES = 8 << 20
+CACHED_WORDS = 1_200_000
+READ_BYTES = 4 << 20
 #: Longest run of characters that is encoded and remembered as one word.
 LONG_WORD = 64
 
@@ -95,10 +95,11 @@ class WordEncoder:
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in batch]
+        words = set().union(*split)
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            self.known = {"": b""} | {word: self.known[word] for word in words if word in self.known}
         known = self.known
-        new = set().union(*split).difference(known)
+        new = words.difference(known)
         closed = {}  # words with closing marks, which are pieces of their own
         for word in new if self.marks_apart else ():
             if word[-1] in ".,":
@@ -134,6 +135,12 @@ def _frames(ids: list[int], tokens: list[np.ndarray], width: int) -> tuple[bytes
     return b"".join(framed), sizes + 16
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that known words stay known."""
+    return WordEncoder(tokenizer_json)
+
+
 INDEX = "id long, file string, position long, size long, n_tokens long"
 
 
@@ -151,7 +158,7 @@ def write_records(
         spec = spark.sparkContext.broadcast(f.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec.value)
+        encoder = shared_encoder(spec.value)
         top = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id)
         width = 2 if top < 1 << 16 else 4
         name = f"records-{width * 8}-{uuid.uuid4().hex}.bin"
