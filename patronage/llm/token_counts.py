@@ -16,6 +16,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 from itertools import accumulate, chain
 from operator import sub
 
@@ -158,20 +159,29 @@ class PrefixCounter:
         """Token counts of all prefixes of ``text``: entry i is for the first i + 1 characters."""
         if not text:
             return np.zeros(0, np.int32)
-        if len(self.after_space) > CACHED_UNITS:
-            self.after_space.clear()
         cache = self.after_space
         if SPACE_RUN.search(text):
             first, *rest = WORD_STARTS.split(text)
             rest = [unit[1:] for unit in rest]
         else:
             first, *rest = text.split(" ")
-        for word in set(rest).difference(cache):
+        words = set(rest)
+        if len(cache) > CACHED_UNITS:
+            kept = {word: cache[word] for word in words if word in cache}
+            cache.clear()
+            cache.update(kept)
+        for word in words.difference(cache):
             self._word_steps(word)
         steps = b"".join(chain((self._steps(first) if first else b"",), map(cache.__getitem__, rest)))
         return np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int32)
 
 
+@lru_cache(maxsize=1)
+def shared_counter(tokenizer_json: str) -> PrefixCounter:
+    """One counter for all tasks that a Python worker runs, so that known words stay known."""
+    return PrefixCounter(tokenizer_json)
+
+
 def default_tokenizer(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -183,7 +193,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        counter = PrefixCounter(spec.value)
+        counter = shared_counter(spec.value)
 
         def work(batch: pa.RecordBatch) -> dict:
             found = [counter.counts(t) for t in texts(batch.column(1))]
@@ -205,7 +215,7 @@ def token_budgets(docs: DataFrame, tokenizer: str, limit: int, id_col: str = "do
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        counter = PrefixCounter(spec.value)
+        counter = shared_counter(spec.value)
 
         def work(batch: pa.RecordBatch) -> dict:
             whole = texts(batch.column(1))
