@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction. Exponents,
 # hex, 'NaN', 'Infinity' and suffixes such as '1d' are not numbers here.
-PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c: str | Column) -> Column:

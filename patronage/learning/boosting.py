@@ -80,5 +80,4 @@ def fit_boosted_classes(
 
     with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
         models = list(pool.map(fit_one, classes))
-    data.unpersist()
     return BoostedClassesModel(list(classes), models)

@@ -7,7 +7,7 @@ points and scoring is a plain column expression inside generated code.
 
 Fitting runs Lloyd's algorithm:
 
-1. Each column is reduced to a persisted ``(measure, value, weight)`` table of distinct
+1. Each column is reduced to a staged ``(measure, value, weight)`` table of distinct
    non-null values; several columns are fitted together in the same passes.
 2. Centres start at the ``(2i + 1) / 2k`` approximate quantiles of the distinct values,
    so they are spread over the range even when a few values dominate the counts. One
@@ -145,10 +145,7 @@ class ValueClusterer:
             .groupBy("measure", "value")
             .agg(F.count(F.lit(1)).cast("double").alias("weight"))
         )
-        try:
-            return self._fit_values(spark, values, columns)
-        finally:
-            values.unpersist()
+        return self._fit_values(spark, values, columns)
 
     def _fit_values(self, spark: SparkSession, values: DataFrame, columns: list[str]) -> ClusterModel:
         probs = {c: [(2 * i + 1) / (2 * self._k(c)) for i in range(self._k(c))] for c in columns}
@@ -254,7 +251,6 @@ class ValueClusterer:
             model = KMeans(k=self._k(c), seed=self.seed, featuresCol="_v", maxIter=self.max_rounds).fit(data)
             centers = sorted(float(v[0]) for v in model.clusterCenters())
             fitted[c] = ColumnClusters(centers, _midpoints(centers), c in self.descending)
-            data.unpersist()
         return ClusterModel(fitted, 0)
 
     @staticmethod

@@ -4,13 +4,11 @@ All four come from one ``groupBy(customer_id)`` so Spark plans a single partial
 final aggregate: the map-side combine collapses a hot customer's lines before the
 shuffle, so an account holding a large share of all lines costs no more than others
 downstream. The recency anchor is a one-row aggregate over the per-customer table,
-read from the persisted per-customer table (so lines are scanned once) and attached
-with a broadcast of that single row.
+attached with a broadcast of that single row.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ def customer_measures(kept: DataFrame, key: str = "customer_id") -> DataFrame:
         F.max("invoice_ts").alias("last_invoice_ts"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).cast("double").alias("revenue"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     anchor = per.agg(F.max("last_invoice_ts").alias("_anchor"))
     return per.crossJoin(F.broadcast(anchor)).select(
         key,

@@ -6,7 +6,6 @@ instead of two aggregates joined back together: one shuffle, map-side combined.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,6 @@ def period_measures(kept: DataFrame, start, cutoff, end) -> DataFrame:
             F.min(F.when(out, F.col("invoice_ts"))).alias("first_outcome_ts"),
         )
         .where(F.col("frequency") > 0)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     anchor = per.agg(F.max("last_invoice_ts").alias("_anchor"))
     return per.crossJoin(F.broadcast(anchor)).select(

@@ -3,14 +3,13 @@
 Plan: one scan of lines in [start, end) -> one conditional aggregate per customer giving
 observation RFM measures and outcome revenue together -> RFM clusters on the cohort ->
 exact 0.99 trim of future revenue by bounded selection -> k = 3 clusters of the kept
-future revenue. The cohort table is persisted once and every later step reads it.
+future revenue. The cohort table is staged once and every later step reads it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from patronage.operators.quantiles import approx_trim_above_quantile, exact_quan
 from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.plans.segmentation import RFM_COLUMNS, fit_rfm_clusters, score_rfm
 from patronage.sources import read_table
+from patronage.session import staged
 
 LTV_START = dt.datetime(2011, 3, 1)
 LTV_CUTOFF = dt.datetime(2011, 6, 1)
@@ -35,8 +35,8 @@ class EmptyCohortError(ValueError):
 
 
 def ltv_cohort(kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END) -> DataFrame:
-    """Observation RFM measures and future revenue per observed customer, persisted."""
-    return period_measures(kept, start, cutoff, end).persist(StorageLevel.MEMORY_AND_DISK)
+    """Observation RFM measures and future revenue per observed customer, staged."""
+    return period_measures(kept, start, cutoff, end).transform(staged)
 
 
 def scored_cohort(kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END, k: int = 4) -> DataFrame:
@@ -52,7 +52,7 @@ def lifetime_value_tiers_from_lines(
 ) -> DataFrame:
     """Customers below the q quantile of future revenue, with their LTV tier (0..tiers-1)."""
     scored = scored_cohort(kept, start, cutoff, end)
-    kept_customers = trim_above_quantile(scored, "future_revenue", q).persist(StorageLevel.MEMORY_AND_DISK)
+    kept_customers = trim_above_quantile(scored, "future_revenue", q).transform(staged)
     if kept_customers.isEmpty():
         raise EmptyCohortError("no customer is below the future-revenue trim threshold")
     model = ValueClusterer(tiers).fit(kept_customers, ["future_revenue"])
@@ -120,7 +120,7 @@ def tier_statistics(tiers: DataFrame, value: str = "future_revenue", tier: str =
 
 def ltv_tier_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Future-revenue statistics per LTV tier of the trimmed cohort."""
-    tiers = lifetime_value_tiers(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tiers = lifetime_value_tiers(spark, source_dir).transform(staged)
     return tier_statistics(tiers)
 
 
@@ -198,7 +198,7 @@ def ltv_tier_classifier_of(
             {c: F.col(c).cast("double") for c in feats}
         ))
         .withColumn("label", F.col("ltv_tier"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(staged)
     )
     train = data.where(F.col("split") == "train")
     classes = sorted(r[0] for r in train.select("ltv_tier").distinct().collect())

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.learning.artefacts import exists, load_json, save_json
+from patronage.learning.artefacts import load_json, new_version, newest_version, publish, save_json
 from patronage.learning.sizing import right_sized
 from patronage.operators.clustering import ClusterModel, ValueClusterer
 from patronage.operators.encoding import CategoryEncoder
@@ -27,7 +26,7 @@ from patronage.operators.uplift import offer_uplift, uptick
 from patronage.plans.segmentation import rfm_segments
 from patronage.operators.lines import kept_lines
 from patronage import __version__
-from patronage.session import work_root
+from patronage.session import staged, work_root
 from patronage.sources import read_table
 
 BREAKDOWN_DIMENSIONS = ["recency", "zip_code", "is_referral", "channel", "offer"]
@@ -58,7 +57,7 @@ def fit_history_clusters(recipients: DataFrame, k: int = 5) -> ClusterModel:
 
 def history_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Five purchase-history clusters by ascending mean, with size, range and conversion rate."""
-    rec = _recipients(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rec = _recipients(spark, source_dir).transform(staged)
     model = fit_history_clusters(rec, k)
     tiered = model.transform(rec.where(F.col("history").isNotNull()), {"history": "history_cluster"})
     return tiered.groupBy("history_cluster").agg(
@@ -140,7 +139,7 @@ class ResponseModel:
     def fit(
         cls, split: DataFrame, rounds: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 56
     ) -> "ResponseModel":
-        train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+        train = split.where(F.col("split") == "train").transform(staged)
         # History tiers are those of the whole recipient table, as in the history cluster report.
         clusters = fit_history_clusters(split)
         encoder = CategoryEncoder(binary={}, onehot={})
@@ -171,15 +170,21 @@ def response_split(spark: SparkSession, source_dir: str, test_share: float = 0.2
 
 
 def response_model(spark: SparkSession, source_dir: str) -> ResponseModel:
-    """The saved response model for these tables, fitted on the 80% side and saved on first use."""
-    path = _model_dir(spark, source_dir)
-    if not exists(spark, f"{path}/trees"):
-        ResponseModel.fit(response_split(spark, source_dir)).save(spark, path)
+    """The newest saved response model for these tables; fitted and saved if there is none."""
+    path = newest_version(spark, _model_dir(spark, source_dir)) or save_new_response_model(spark, source_dir)
     return ResponseModel.load(spark, path)
 
 
-def holdout_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = response_model(spark, source_dir)
+def save_new_response_model(spark: SparkSession, source_dir: str) -> str:
+    """Fit on the 80% side of the recipients as they are now and save it as a new version; returns its path."""
+    path = new_version(_model_dir(spark, source_dir))
+    ResponseModel.fit(response_split(spark, source_dir)).save(spark, path)
+    publish(spark, path)
+    return path
+
+
+def holdout_scores(spark: SparkSession, source_dir: str, model: ResponseModel | None = None) -> DataFrame:
+    model = model or response_model(spark, source_dir)
     holdout = response_split(spark, source_dir).where(F.col("split") == "test")
     return model.score(holdout)
 
@@ -193,8 +198,9 @@ def conversion_probability_scores(spark: SparkSession, source_dir: str) -> DataF
 
 
 def response_model_uptick(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Real against predicted extra orders and revenue per offer over the 20% holdout."""
-    return uptick(holdout_scores(spark, source_dir))
+    """Real against predicted extra orders and revenue per offer over the 20% holdout, from a model fitted on this run."""
+    model = ResponseModel.load(spark, save_new_response_model(spark, source_dir))
+    return uptick(holdout_scores(spark, source_dir, model))
 
 
 OFFER_UPLIFT_SQL = """WITH per AS (

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from patronage.operators.periods import days_to_next_purchase, period_measures
 from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.plans.segmentation import RFM_COLUMNS, fit_rfm_clusters, score_rfm
 from patronage.sources import read_table
+from patronage.session import staged
 
 NP_START = dt.datetime(2011, 3, 1)
 NP_CUTOFF = dt.datetime(2011, 9, 1)
@@ -70,7 +70,7 @@ def next_purchase_features_from_lines(
     Customers with fewer than four observation purchase days get no row; RFM clusters are
     still fitted on every observed customer.
     """
-    labels = purchase_labels(kept, start, cutoff, end, cuts).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = purchase_labels(kept, start, cutoff, end, cuts).transform(staged)
     scored = score_rfm(labels, fit_rfm_clusters(labels))
     gaps = gap_summary(day_gaps(purchase_days(kept.where(period(start, cutoff)))))
     return scored.join(gaps, "customer_id").select(*FEATURE_COLUMNS)

@@ -42,7 +42,7 @@ def customer_measures_by_country(kept: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).cast("double").alias("revenue"),
         F.min(F.struct((-ts_micros("invoice_ts")).alias("t"), F.col("country").alias("c")))["c"].alias("country"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     anchor = per.agg(F.max("last_invoice_ts").alias("_anchor"))
     return per.crossJoin(F.broadcast(anchor)).select(
         "customer_id",

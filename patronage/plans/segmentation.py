@@ -1,14 +1,13 @@
 """Recency-frequency-revenue (RFM) segmentation and the reports built on it.
 
 Plan: a pruned scan of invoice lines -> one aggregate per customer (partial + final)
--> three one-dimensional k-means fits in shared passes over a persisted distinct-value
+-> three one-dimensional k-means fits in shared passes over a staged distinct-value
 table -> one projection that adds cluster numbers, overall score and segment. Only
 cluster summaries reach the driver; the customer table stays distributed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +16,9 @@ from patronage.functions import value_segment
 from patronage.operators.clustering import ClusterModel, ValueClusterer
 from patronage.operators.lines import kept_lines
 from patronage.operators.measures import customer_measures
+from patronage.session import new_work_dir, staged
 from patronage.sources import read_table
+from patronage.sources.sinks import export_by_segment
 
 RFM_COLUMNS = [
     "customer_id",
@@ -49,10 +50,10 @@ def score_rfm(measures: DataFrame, model: ClusterModel) -> DataFrame:
 def rfm_segments(kept: DataFrame, k: int = 4) -> tuple[DataFrame, ClusterModel]:
     """Customer segment table from kept lines, and the fitted clusters.
 
-    The per-customer measures are persisted: the clustering passes and the final
+    The per-customer measures are staged: the clustering passes and the final
     projection all read them, and recomputing them from lines would rescan the lines.
     """
-    measures = customer_measures(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    measures = customer_measures(kept).transform(staged)
     model = fit_rfm_clusters(measures, k)
     return score_rfm(measures, model), model
 
@@ -150,12 +151,9 @@ def export_segment_files(spark: SparkSession, source_dir: str, target: str | Non
 
     The folder switches to the new files only once they are complete (see ``export_by_segment``).
     """
-    from patronage.session import new_work_dir
-    from patronage.sources.sinks import current_export, export_by_segment
-
     target = target or new_work_dir(spark, "segment_files")
     export_by_segment(rfm_segmentation(spark, source_dir), target)
     back = spark.read.option("header", True).schema(SEGMENT_FILE_SCHEMA + ", segment string").csv(
-        current_export(spark, target)
+        target
     )
     return back.select(*RFM_COLUMNS)

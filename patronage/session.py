@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "patronage", master: str | None = None) -> SparkSession:
@@ -42,3 +42,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work root for one run of ``job``."""
     return f"{work_root(spark)}/patronage/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written under the work root and read back.
+
+    Unlike a cached table it is never matched to a later read of the same files, so a job
+    always sees what its tables hold now; and a lost executor costs no recomputation.
+    """
+    path = new_work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

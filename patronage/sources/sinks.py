@@ -1,33 +1,28 @@
-"""Result sinks: versioned folders that readers switch to only once they are complete.
-
-A rerun never deletes or overwrites the previous result in place. Each run writes a
-new ``run=<id>`` folder under the target and then writes the ``_CURRENT`` pointer,
-so a reader sees either the old result or the new one, never a mix.
-"""
+"""Result sinks: folders that are replaced whole, once the new content is complete."""
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-from patronage.learning.artefacts import load_json, save_json
+from pyspark.sql import DataFrame
 
 
 def export_by_segment(df: DataFrame, target: str, segment: str = "segment") -> str:
-    """Write header CSV (UTF-8), one subfolder per segment value, and switch ``target`` to it."""
-    spark = df.sparkSession
-    run = f"run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    folder = f"{target.rstrip('/')}/{run}"
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").partitionBy(segment).csv(folder)
-    save_json(spark, {"run": run}, f"{target.rstrip('/')}/_CURRENT")
-    return folder
-
-
-def current_export(spark: SparkSession, target: str) -> str:
-    """The folder the ``_CURRENT`` pointer names."""
-    return f"{target.rstrip('/')}/{load_json(spark, target.rstrip('/') + '/_CURRENT')['run']}"
+    """Write header CSV (UTF-8) with one subfolder per segment value as the new ``target`` folder.
+
+    The files are written beside it and take its place by a rename, so no reader meets a mix
+    of two runs. A folder that stood there before is kept as ``<target>.replaced-<id>``.
+    """
+    spark, target, run = df.sparkSession, target.rstrip("/"), uuid.uuid4().hex[:8]
+    new, old = f"{target}.new-{run}", f"{target}.replaced-{run}"
+    df.write.option("header", True).option("encoding", "UTF-8").partitionBy(segment).csv(new)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(target)) and not files.rename(path(target), path(old)):
+        raise OSError(f"{target} could not be moved aside")
+    if not files.rename(path(new), path(target)):
+        raise OSError(f"{new} could not take the place of {target}")
+    return target
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:

@@ -5,13 +5,14 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.plans.measure_store import MeasureStore
 from patronage.sources import INVOICE_LINES_SCHEMA
 from patronage.sources.csv import read_invoice_csv
-from patronage.sources.sinks import current_export, export_by_segment
+from patronage.sources.sinks import export_by_segment
 from patronage.sources.workbooks import first_sheet_rows, read_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -87,13 +88,32 @@ def test_measure_store_merges_once(spark, tmp_path):
     assert got == {7: (2, 5.0), 8: (1, 4.0)}
 
 
-def test_export_switches_folder(spark, tmp_path):
+def test_export_replaces_the_whole_folder(spark, tmp_path):
     df = spark.createDataFrame([(1, "Low-Value"), (2, "High-Value")], "customer_id long, segment string")
     target = str(tmp_path / "out")
-    first = export_by_segment(df, target)
-    second = export_by_segment(df.where("customer_id = 1"), target)
-    assert current_export(spark, target) == second != first
-    subfolders = sorted(os.listdir(second.replace("file:", "")))
-    assert [d for d in subfolders if d.startswith("segment=")] == ["segment=Low-Value"]
-    back = spark.read.option("header", True).csv(current_export(spark, target)).collect()
+    assert export_by_segment(df, target) == export_by_segment(df.where("customer_id = 1"), target) == target
+    assert [d for d in os.listdir(target) if d.startswith("segment=")] == ["segment=Low-Value"]
+    back = spark.read.option("header", True).csv(target).collect()
     assert [(r["customer_id"], r["segment"]) for r in back] == [("1", "Low-Value")]
+
+
+def _csv(folder, *lines, header="invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country"):
+    folder.mkdir()
+    (folder / "part.csv").write_text("\n".join([header, *lines]) + "\n", encoding="latin-1")
+    return str(folder)
+
+
+def test_csv_quotes_and_field_counts(spark, tmp_path):
+    # CSV lines made up for the test: a doubled quote, two fields too many, three too few.
+    long, short = "500002,A1,MUG,2,8/1/2011 9:07,1.5,100,France,x,y", "500003,A1,MUG,2,8/1/2011 9:07"
+    path = _csv(tmp_path / "csv", '500001,A1,"12"" RULER, RED",2,8/1/2011 9:07,1.5,100,France', long, short)
+    good, bad = read_invoice_csv(spark, path)
+    assert [r["description"] for r in good.collect()] == ['12" RULER, RED']
+    assert {(r["raw"], r["reason"]) for r in bad.collect()} == {(long, "wrong_field_count"), (short, "wrong_field_count")}
+
+
+def test_csv_with_swapped_columns_is_an_error(spark, tmp_path):
+    header = "stock_code,invoice_no,description,quantity,invoice_date,unit_price,customer_id,country"
+    path = _csv(tmp_path / "csv", "A1,500001,MUG,2,8/1/2011 9:07,1.5,100,France", header=header)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_invoice_csv(spark, path)[0].collect()
