@@ -16,8 +16,10 @@ BATCH_TEXT_BYTES = 8 << 20
 
 
 def text_slices(batch: pa.RecordBatch, text: int, limit: int = BATCH_TEXT_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut into runs of rows with about ``limit`` text bytes (one row at least), to bound memory."""
-    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64))
+    """``batch`` cut into runs of rows with about ``limit`` bytes of text or of 64-bit numbers (one row at least), to bound memory."""
+    column = batch.column(text)
+    sizes = pc.multiply(pc.list_value_length(column), 8) if pa.types.is_list(column.type) else pc.binary_length(column)
+    ends = np.cumsum(np.asarray(pc.fill_null(sizes, 0), dtype=np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
@@ -53,10 +55,10 @@ def texts(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, so that later steps do not compute it again."""
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import SUMS, added_sums, map_texts, saved, sum_slices, text_slices, utf8
+from patronage.llm.batches import SUMS, added_sums, map_texts, saved, sum_slices, utf8
 
 SIMILARITY = 0.8
 #: Words are counted in this many hash buckets: any order of words gives right results, a good one few pairs.
@@ -56,57 +56,61 @@ def _needed(size: np.ndarray) -> np.ndarray:
     return np.ceil(SIMILARITY * size - 1e-9).astype(np.int64)
 
 
-def _lines(chosen: DataFrame) -> DataFrame:
-    """(key, id, line, size): every line with a word."""
+def _line_sets(chosen: DataFrame) -> DataFrame:
+    """(key, id, line, size, words): every line with a word. Sets of three words or fewer match equal sets only and keep no words."""
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             sets = LineSets(utf8(batch.column(1)))
             some = sets.sizes > 0
-            ids = batch.column(0).take(pa.array(sets.text[some]))
-            return {"key": pa.array(sets.key[some]), "id": ids, "line": pa.array(sets.number[some]), "size": pa.array(sets.sizes[some])}
+            held = np.where(sets.sizes > 3, sets.sizes, 0)
+            ends = np.concatenate(([0], np.cumsum(held[some]))).astype(np.int32)
+            words = sets.words[held[sets.line] > 0].view(np.int64)
+            return {
+                "key": pa.array(sets.key[some]), "id": batch.column(0).take(pa.array(sets.text[some])), "line": pa.array(sets.number[some]),
+                "size": pa.array(sets.sizes[some]), "words": pa.ListArray.from_arrays(pa.array(ends), pa.array(words)),
+            }
 
         return work
 
-    return map_texts(chosen, make, "key long, id long, line long, size long")
+    return map_texts(chosen, make, "key long, id long, line long, size long, words array<long>")
 
 
-def _word_counts(chosen: DataFrame) -> np.ndarray:
+def _word_counts(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(WORD_BUCKETS, np.int64)
         for batch in batches:
-            for part in text_slices(batch, 1):
-                words = LineSets(utf8(part.column(1))).words
-                np.add.at(total, (words % np.uint64(WORD_BUCKETS)).astype(np.int64), 1)
+            np.add.at(total, _buckets(batch.column(0).flatten().to_numpy()), 1)
         yield sum_slices("", 0, total)
 
-    found = added_sums(chosen.mapInArrow(count, SUMS))
+    found = added_sums(sets.select("words").mapInArrow(count, SUMS))
     return np.minimum(found[""][1], 2**31 - 1).astype(np.int32) if found else np.zeros(WORD_BUCKETS, np.int32)
 
 
-def _prefixes(chosen: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(word, key, id, line, size, place): the rarest words of every set, as many as a match cannot do without."""
-    sent = chosen.sparkSession.sparkContext.broadcast(counts)
+def _buckets(words: np.ndarray) -> np.ndarray:
+    return words & (WORD_BUCKETS - 1)
+
+
+def _prefixes(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(word, key, size, place, at): the rarest words of every set, as many as a match cannot do without."""
+    sent = sets.sparkSession.sparkContext.broadcast(counts)
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
-            sets = LineSets(utf8(batch.column(1)))
-            common = sent.value[(sets.words % np.uint64(WORD_BUCKETS)).astype(np.int64)].astype(np.int64)
-            order = np.lexsort((sets.words, sets.line << 32 | common))
-            line, words, common = sets.line[order], sets.words[order], common[order]
-            place = np.arange(len(line)) - (np.cumsum(sets.sizes) - sets.sizes)[line]
-            size = sets.sizes[line]
-            # A word of one line joins nothing; sets of three words or fewer match equal sets only.
-            keep = (place <= size - _needed(size)) & (common > 1) & (size > 3)
-            line = line[keep]
-            return {
-                "word": pa.array(words[keep].view(np.int64)), "key": pa.array(sets.key[line]), "id": batch.column(0).take(pa.array(sets.text[line])),
-                "line": pa.array(sets.number[line]), "size": pa.array(size[keep]), "place": pa.array(place[keep]),
-            }
+            words = batch.column(4).flatten().to_numpy()
+            sizes = batch.column(4).value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            common = sent.value[_buckets(words)].astype(np.int64)
+            order = np.lexsort((words, row << 32 | common))
+            row, words, common = row[order], words[order], common[order]
+            place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+            keep = (place <= sizes[row] - _needed(sizes[row])) & (common > 1)  # a word of one line joins nothing
+            row = pa.array(row[keep])
+            return {"word": pa.array(words[keep]), "place": pa.array(place[keep])} | {c: batch.column(i).take(row) for i, c in enumerate(("key", "id", "line", "size"))}
 
         return work
 
-    rows = map_texts(chosen, make, "word long, key long, id long, line long, size long, place long")
+    rows = map_texts(sets.where("size > 3"), make, "word long, place long, key long, id long, line long, size long", text=4)
     return rows.groupBy("word", "key", "size", "place").agg(F.min(F.struct("id", "line")).alias("at"))
 
 
@@ -117,35 +121,29 @@ def _may_match() -> Column:
     return (small >= SIMILARITY * large - 1e-9) & (shared >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("e_size")) - 1e-9)
 
 
-def _word_sets(chosen: DataFrame, wanted: DataFrame) -> DataFrame:
+def _word_sets(sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """(key, words) of the sets whose key is in ``wanted``; a bitmap of their hashes keeps most others in the tasks."""
     spot = F.pmod(F.col("key"), F.lit(FILTER_WORDS * 64))
     bits = wanted.select(F.floor(spot / 64).cast("int").alias("at"), F.expr("shiftleft(1L, cast(pmod(key, 64) as int))").alias("bit"))
     held = np.zeros(FILTER_WORDS, np.int64)
     for row in bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect():  # FILTER_WORDS rows at most
         held[row["at"]] = row["bits"]
-    sent = chosen.sparkSession.sparkContext.broadcast(held)
+    sent = sets.sparkSession.sparkContext.broadcast(held)
 
-    def make():
-        def work(batch: pa.RecordBatch) -> dict:
-            sets = LineSets(utf8(batch.column(1)))
-            spot = sets.key % (FILTER_WORDS * 64)
-            some = np.flatnonzero((sent.value[spot // 64] >> (spot % 64) & 1).astype(bool) & (sets.sizes > 0))
-            some = some[np.unique(sets.key[some], return_index=True)[1]]
-            ends = np.cumsum(sets.sizes)
-            words = [np.sort(sets.words[ends[i] - sets.sizes[i] : ends[i]]).view(np.int64) for i in some]
-            return {"key": pa.array(sets.key[some]), "words": pa.array(words, pa.list_(pa.int64()))}
-
-        return work
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spot = batch.column(0).to_numpy() % (FILTER_WORDS * 64)
+            yield batch.filter(pa.array((sent.value[spot // 64] >> (spot % 64) & 1).astype(bool)))
 
-    return map_texts(chosen, make, "key long, words array<long>").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    likely = sets.select("key", "words").mapInArrow(chosen, "key long, words array<long>")
+    return likely.join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _verified(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys of later sets that truly match one of their earlier ones."""
     pairs = saved(pairs.select("key", "e_key").distinct(), "line-pairs")
     wanted = pairs.select("key").union(pairs.select("e_key")).distinct()
-    sets = saved(_word_sets(chosen, wanted), "line-words")
+    sets = saved(_word_sets(lines, wanted), "line-words")
     both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("e_key"), F.col("words").alias("e_words")), "e_key")
     shared = F.size(F.array_intersect("words", "e_words"))
     alike = shared >= SIMILARITY * (F.size("words") + F.size("e_words") - shared) - 1e-9
@@ -159,14 +157,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are runs of characters other than white space. Null texts have no lines.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    lines = saved(_lines(chosen), "lines")
-    prefixes = saved(_prefixes(chosen, _word_counts(chosen)), "line-prefixes")
+    # Word hashes repeat, so a large dictionary stores them in two or three bytes each.
+    lines = saved(_line_sets(chosen), "line-sets", **{"parquet.dictionary.page.size": str(8 << 20)})
+    prefixes = saved(_prefixes(lines, _word_counts(lines)), "line-prefixes")
     earlier = prefixes.select("word", *[F.col(c).alias(f"e_{c}") for c in ("key", "size", "place", "at")])
     heads = earlier.groupBy("word").agg(F.min_by(F.struct("e_key", "e_size", "e_place", "e_at"), "e_at").alias("e")).select("word", "e.*")
+    heads = saved(heads, "line-heads")  # its size is known from here on, so Spark can send a small one to all tasks
     before = (F.col("e_at") < F.col("at")) & (F.col("e_key") != F.col("key")) & _may_match()
-    settled = _verified(prefixes.join(heads, "word").where(before), chosen)
+    settled = _verified(prefixes.join(heads, "word").where(before), lines)
     open_ = prefixes.join(settled, "key", "left_anti")
-    matched = _verified(open_.join(earlier, "word").where(before), chosen).union(settled).distinct()
+    matched = _verified(open_.join(earlier, "word").where(before), lines).union(settled).distinct()
     firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"))
     marked = firsts.join(matched.withColumn("matched", F.lit(True)), "key", "left")
     repeated = F.coalesce("matched", F.lit(False)) | (F.struct("id", "line") != F.col("first"))
