@@ -92,7 +92,11 @@ def _buckets(words: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(sets: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(word, key, size, place, at): the rarest words of every set, as many as a match cannot do without."""
+    """(word, key, size, place, odd, at): the rarest words of every set, as many as a match cannot do without.
+
+    ``odd`` has a bit set where an odd number of the set's words hash to it. A word that only
+    one of two sets has flips one bit, so sets that match differ in few.
+    """
     sent = sets.sparkSession.sparkContext.broadcast(counts)
 
     def make():
@@ -100,25 +104,32 @@ def _prefixes(sets: DataFrame, counts: np.ndarray) -> DataFrame:
             words = batch.column(4).flatten().to_numpy()
             sizes = batch.column(4).value_lengths().to_numpy()
             row = np.repeat(np.arange(len(sizes)), sizes)
+            odd = np.bitwise_xor.reduceat(np.int64(1) << (words >> 40 & 63), np.cumsum(sizes) - sizes)
             common = sent.value[_buckets(words)].astype(np.int64)
             order = np.lexsort((words, row << 32 | common))
             row, words, common = row[order], words[order], common[order]
             place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
             keep = (place <= sizes[row] - _needed(sizes[row])) & (common > 1)  # a word of one line joins nothing
             row = pa.array(row[keep])
-            return {"word": pa.array(words[keep]), "place": pa.array(place[keep])} | {c: batch.column(i).take(row) for i, c in enumerate(("key", "id", "line", "size"))}
+            return {"word": pa.array(words[keep]), "place": pa.array(place[keep]), "odd": pa.array(odd).take(row)} | {c: batch.column(i).take(row) for i, c in enumerate(("key", "id", "line", "size"))}
 
         return work
 
-    rows = map_texts(sets.where("size > 3"), make, "word long, place long, key long, id long, line long, size long", text=4)
-    return rows.groupBy("word", "key", "size", "place").agg(F.min(F.struct("id", "line")).alias("at"))
+    rows = map_texts(sets.where("size > 3"), make, "word long, place long, odd long, key long, id long, line long, size long", text=4)
+    return rows.groupBy("word", "key", "size", "place", "odd").agg(F.min(F.struct("id", "line")).alias("at"))
 
 
 def _may_match() -> Column:
-    """Size and position filters for a later set (key, size, place) and an earlier one (e_...)."""
+    """Size, position and odd-bit filters for a later set (key, size, place, odd) and an earlier one (e_...)."""
     small, large = F.least("size", "e_size"), F.greatest("size", "e_size")
     shared = F.least(F.col("size") - F.col("place"), F.col("e_size") - F.col("e_place"))
-    return (small >= SIMILARITY * large - 1e-9) & (shared >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("e_size")) - 1e-9)
+    total = F.col("size") + F.col("e_size")
+    apart = F.bit_count(F.col("odd").bitwiseXOR(F.col("e_odd")))
+    return (
+        (small >= SIMILARITY * large - 1e-9)
+        & (shared >= SIMILARITY / (1 + SIMILARITY) * total - 1e-9)
+        & (apart <= (1 - SIMILARITY) / (1 + SIMILARITY) * total + 1e-9)
+    )
 
 
 def _word_sets(sets: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -160,8 +171,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Word hashes repeat, so a large dictionary stores them in two or three bytes each.
     lines = saved(_line_sets(chosen), "line-sets", **{"parquet.dictionary.page.size": str(8 << 20)})
     prefixes = saved(_prefixes(lines, _word_counts(lines)), "line-prefixes")
-    earlier = prefixes.select("word", *[F.col(c).alias(f"e_{c}") for c in ("key", "size", "place", "at")])
-    heads = earlier.groupBy("word").agg(F.min_by(F.struct("e_key", "e_size", "e_place", "e_at"), "e_at").alias("e")).select("word", "e.*")
+    earlier = prefixes.select("word", *[F.col(c).alias(f"e_{c}") for c in ("key", "size", "place", "odd", "at")])
+    heads = earlier.groupBy("word").agg(F.min_by(F.struct("e_key", "e_size", "e_place", "e_odd", "e_at"), "e_at").alias("e")).select("word", "e.*")
     heads = saved(heads, "line-heads")  # its size is known from here on, so Spark can send a small one to all tasks
     before = (F.col("e_at") < F.col("at")) & (F.col("e_key") != F.col("key")) & _may_match()
     settled = _verified(prefixes.join(heads, "word").where(before), lines)
