@@ -53,13 +53,16 @@ def _peculiar(own: Counter, other: Counter, least: int) -> list[bytes]:
 def toxic_wording(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     """Text for the toxic dictionary.
 
-    How often a word must recur is found with a control group, ordinary texts of the same
-    number that are treated as if they were toxic: words found there count against a choice.
+    How often a word must recur is found with a control group, ordinary texts that are
+    treated as if they were toxic: words found there count against a choice. The group is
+    as large as the toxic one, or half of the ordinary texts where those are few; a word
+    then has to recur in it proportionally less often, and each one found counts for more.
     """
-    control, rest = ordinary[: len(toxic)], ordinary[len(toxic) :]
+    size = min(len(toxic), len(ordinary) // 2)
+    control, rest, share = ordinary[:size], ordinary[size:], size / len(toxic)
     own, other = _surroundings(toxic), _surroundings(ordinary)
     false, against = _surroundings(control), _surroundings(rest)
-    choices = [(_peculiar(own, other, n), len(_peculiar(false, against, n))) for n in range(2, 40)]
+    choices = [(_peculiar(own, other, n), len(_peculiar(false, against, n * share)) / share) for n in range(2, 40)]
     words = max(choices, key=lambda c: len(c[0]) - FALSE_COST * c[1])[0]
     return (b" " + b"  ".join(words) + b" ")[-TOXIC_BYTES:] if words else b""
 
@@ -99,12 +102,20 @@ class ToxicityModel:
         top = np.sort(gains[np.argpartition(gains, -min(3, n))[-min(3, n) :]])
         return np.array([1.0, gains.mean(), top[-1], top.mean(), (gains >= 3).mean(), np.log(n)])
 
+    def judges(self, text: bytes) -> bool:
+        """Whether there is anything to tell from: a fitted model and a text that is not empty."""
+        return bool(self.wording and text.strip())
+
     def score(self, text: bytes) -> float:
-        """Probability that the text is toxic; the share of toxic training documents for an empty one."""
-        if not self.wording or not text.strip():
+        """Probability that the text is toxic; the share of toxic training documents where nothing can be told."""
+        if not self.judges(text):
             return self.prior
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
+    def predicts(self, text: bytes, score: float) -> bool:
+        """Whether a text with this score counts as toxic. The share of toxic training documents alone condemns none."""
+        return score >= 0.5 and self.judges(text)
+
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, rounds: int = 50) -> np.ndarray:
     """Ridge logistic regression by Newton steps, on standardised columns; weights for the columns as given."""
@@ -129,7 +140,7 @@ def fit_toxicity_model(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityMod
     prior = len(toxic) / max(1, len(toxic) + len(ordinary))
     parts = [([t for i, t in enumerate(x) if i % 3], x[::3]) for x in (toxic, ordinary)]
     (toxic, toxic_rest), (ordinary, ordinary_rest) = parts
-    if len(toxic) < 2 or len(ordinary) <= len(toxic):
+    if len(toxic) < 2 or len(ordinary) < 2:
         return ToxicityModel(b"", b"", prior=prior)
     samples = [t[i : i + 400] for t in ordinary for i in range(0, len(t), 400)]
     try:
@@ -157,13 +168,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score, predicted) for every row of ``docs``; ``predicted`` is 1 from a score of 0.5. Null text is empty."""
+    """(id, score, predicted) for every row of ``docs``; ``predicted`` is 1 from a score of 0.5.
+
+    Null text is empty. Empty texts, and all texts if the labels did not allow a fit, are predicted 0.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
-            scores = np.array([sent.value.score(t) for t in utf8(batch.column(1))], float)
-            return {"id": batch.column(0), "score": pa.array(scores), "predicted": pa.array((scores >= 0.5).astype(np.int32))}
+            texts = utf8(batch.column(1))
+            scores = [sent.value.score(t) for t in texts]
+            predicted = [int(sent.value.predicts(t, s)) for t, s in zip(texts, scores)]
+            return {"id": batch.column(0), "score": pa.array(scores, pa.float64()), "predicted": pa.array(predicted, pa.int32())}
 
         return work
 
@@ -177,6 +193,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
     @F.arrow_udf("boolean")
     def accepted(column: pa.Array) -> pa.Array:
-        return pa.array([sent.value.score(t) < 0.5 for t in utf8(column)], pa.bool_())
+        return pa.array([not sent.value.predicts(t, sent.value.score(t)) for t in utf8(column)], pa.bool_())
 
     return docs.where(accepted(F.col(text_col)))
