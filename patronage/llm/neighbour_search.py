@@ -7,25 +7,32 @@ hashes. Each query also probes the buckets that its rotated direction comes clos
 The queries and their probes are sent to all tasks, in blocks of bounded size. A task
 hashes its own rows, looks up which queries probe their buckets, measures those pairs in
 double precision and keeps each query's nearest, so no table of pairs is ever made.
+
+Queries that find fewer rows than wanted in their buckets are then compared with all rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.batches import saved
+
 TABLES = 24
 PROBES = 192
 SEED = 11
 #: Queries that are sent to the tasks at once, and rows that a task compares at once.
 QUERY_BLOCK = 10_000
 ROW_BLOCK = 1_000
+#: Queries whose distances to a block of rows are estimated at once.
+ESTIMATE_BLOCK = 500
 PAIRS = "query_id long, vec_id long, score double"
 
 
@@ -90,8 +97,8 @@ class QueryBlock:
             probed.append((found.ravel()[order].astype(np.int32), (order // found.shape[1]).astype(np.int32)))
         return cls(ids, vectors, probed)
 
-    def candidates(self, x: np.ndarray) -> np.ndarray:
-        """(queries x rows) whether a row lies in a bucket that the query probes."""
+    def candidates(self, x: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """(queries x rows) whether a row of another id lies in a bucket that the query probes."""
         met = np.zeros((len(self.ids), len(x)), bool)
         for table, (keys, queries) in enumerate(self.probed):
             own = buckets(x, table)
@@ -99,6 +106,34 @@ class QueryBlock:
             counts = high - low
             at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             met[queries[at], np.repeat(np.arange(len(x)), counts)] = True
+        return met & (self.ids[:, None] != ids)
+
+
+@dataclass
+class ExactBlock:
+    """Queries of one dimension that are compared with every row."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    k: int
+
+    def candidates(self, x: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """(queries x rows) whether a row can be among the query's ``k`` nearest of these rows.
+
+        Squared distances come from one matrix product; a row is left out only if ``k`` others
+        are nearer by more than the rounding error of that product and of the final distances.
+        """
+        met = self.ids[:, None] != ids
+        if len(x) <= self.k:
+            return met
+        own = (x**2).sum(axis=1)
+        for i in range(0, len(self.ids), ESTIMATE_BLOCK):
+            part = slice(i, i + ESTIMATE_BLOCK)
+            lengths = (self.vectors[part] ** 2).sum(axis=1)[:, None] + own
+            far = lengths - 2 * self.vectors[part] @ x.T
+            error = 8 * (x.shape[1] + 8) * np.finfo(float).eps * lengths
+            most = np.partition(np.where(met[part], far + error, np.inf), self.k - 1, axis=1)[:, self.k - 1 : self.k]
+            met[part] &= ~(far - error > most)
         return met
 
 
@@ -118,23 +153,9 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return chosen.where("id IS NOT NULL AND v IS NOT NULL")
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-    tables: int = TABLES,
-    probe_count: int = PROBES,
-) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
-
-    ``score`` is the Euclidean distance of the vectors as given. A query's own id is never
-    among its neighbours; ties go to the smaller id. Only vectors of equal length are
-    compared. Null, zero and non-finite vectors take no part.
-    """
-    spark = vectors.sparkSession
-    rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+def _search(rows: DataFrame, asked: DataFrame, k: int, build: Callable[[np.ndarray, np.ndarray], QueryBlock | ExactBlock]) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` nearest candidates of each query, which ``build`` makes ready from ids and vectors."""
+    spark = rows.sparkSession
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     parts = []
     for b in range(blocks):
@@ -143,7 +164,7 @@ def nearest_neighbours(
         for r in sorted(held):
             by_size.setdefault(len(r["v"]), []).append(r)
         made = {
-            size: QueryBlock.build(np.array([r["id"] for r in own], np.int64), np.array([r["v"] for r in own]), tables, probe_count)
+            size: build(np.array([r["id"] for r in own], np.int64), np.array([r["v"] for r in own]))
             for size, own in by_size.items()
         }
         sent = spark.sparkContext.broadcast(made)
@@ -158,7 +179,7 @@ def nearest_neighbours(
                         part = batch.take(pa.array(which[start : start + ROW_BLOCK]))
                         ids = part.column(0).to_numpy()
                         x = part.column(1).flatten().to_numpy().reshape(-1, size)
-                        query, row = np.nonzero(block.candidates(x) & (block.ids[:, None] != ids))
+                        query, row = np.nonzero(block.candidates(x, ids))
                         score = np.concatenate(
                             [np.sqrt(((block.vectors[query[i : i + 50_000]] - x[row[i : i + 50_000]]) ** 2).sum(axis=1)) for i in range(0, len(query), 50_000)]
                             or [np.zeros(0)]
@@ -169,8 +190,32 @@ def nearest_neighbours(
                 yield pa.RecordBatch.from_pydict({"query_id": pa.array(query), "vec_id": pa.array(row), "score": pa.array(score)})
 
         parts.append(rows.mapInArrow(search, PAIRS))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
+    found = reduce(DataFrame.unionByName, parts)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    tables: int = TABLES,
+    probe_count: int = PROBES,
+) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
+
+    ``score`` is the Euclidean distance of the vectors as given. A query's own id is never
+    among its neighbours; ties go to the smaller id. Only vectors of equal length are
+    compared. Null, zero and non-finite vectors take no part. A query gets fewer than ``k``
+    rows only if there are no more to compare it with.
+    """
+    rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    found = saved(_search(rows, asked, k, lambda ids, x: QueryBlock.build(ids, x, tables, probe_count)), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = saved(asked.join(full, "id", "left_anti"), "neighbours-short")
+    if short.isEmpty():
+        return found
+    exact = _search(rows, short, k, lambda ids, x: ExactBlock(ids, x, k))
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(found.columns).unionByName(exact)

@@ -136,6 +136,30 @@ def test_neighbours_reach_the_recall(spark):
     assert [i for _, i in got[100]][:2] == [200, 300]
 
 
+@pytest.mark.parametrize("n_rows, spread", [(15, None), (3000, 0.02)], ids=["few rows", "rows round one direction"])
+def test_every_query_gets_all_neighbours_there_are(spark, n_rows, spread):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(n_rows, 64)) if spread is None else rng.normal(size=64) + spread * rng.normal(size=(n_rows, 64))
+    stray = rng.normal(size=(40, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(10_000 + i, v.tolist()) for i, v in enumerate(stray)] + [(3, x[3].tolist())], vectors.schema)
+    got = defaultdict(list)
+    for r in neighbour_search.nearest_neighbours(vectors, asked).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    assert {q: len(set(found)) for q, found in got.items()} == {q: 10 for q in [3, *range(10_000, 10_040)]} and 3 not in got[3]
+
+
+def test_exact_candidates_hold_the_nearest_rows():
+    rng = np.random.default_rng(8)
+    x, asked = rng.normal(size=(700, 16)).round(1) + 100, rng.normal(size=(600, 16)).round(1) + 100
+    x[50:80] = x[50]
+    block = neighbour_search.ExactBlock(np.arange(600), asked, 10)
+    met = block.candidates(x, np.arange(700))
+    far = np.sqrt(((asked[:, None] - x) ** 2).sum(axis=2))
+    far[np.arange(600), np.arange(600)] = np.inf
+    assert met[far <= np.sort(far, axis=1)[:, 9:10]].all() and not met[np.arange(600), np.arange(600)].any() and met.mean() < 0.1
+
+
 QUERIES = [
     queries.line_duplicates, queries.document_token_counts, queries.source_mix, queries.token_records, queries.document_languages,
     queries.document_secrets, queries.benchmark_contamination, queries.document_toxicity, queries.near_duplicate_groups,
