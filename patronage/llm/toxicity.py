@@ -135,9 +135,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, rounds: int =
     return out
 
 
-def fit_toxicity_model(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
-    """Dictionaries from two thirds of the texts of each class, the curve from the rest."""
-    prior = len(toxic) / max(1, len(toxic) + len(ordinary))
+def fit_toxicity_model(toxic: list[bytes], ordinary: list[bytes], rates: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Dictionaries from two thirds of the texts of each class, the curve from the rest.
+
+    ``rates`` are the shares of all toxic and all ordinary texts that were sampled. Scores
+    are probabilities among all texts, whatever the shares.
+    """
+    everywhere = len(toxic) / rates[0], len(ordinary) / rates[1]
+    prior = everywhere[0] / max(1.0, sum(everywhere))
     parts = [([t for i, t in enumerate(x) if i % 3], x[::3]) for x in (toxic, ordinary)]
     (toxic, toxic_rest), (ordinary, ordinary_rest) = parts
     if len(toxic) < 2 or len(ordinary) < 2:
@@ -151,20 +156,24 @@ def fit_toxicity_model(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityMod
     if model.wording:
         x = np.array([model.features(t) for t in toxic_rest + ordinary_rest])
         model.weights = _logistic(x, np.repeat([1.0, 0.0], [len(toxic_rest), len(ordinary_rest)]))
+        model.weights[0] += np.log(rates[1] / rates[0])
     return model
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on a bounded sample (``SAMPLE_DOCS``, ``SAMPLE_TEXT_BYTES``) of the documents that ``labels`` marks 0 or 1."""
     marked = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    marked = marked.where("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates()
+    counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     parts = []
     for value in (1, 0):
-        chosen = marked.where(F.col("toxic") == value).dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS[value])
+        chosen = marked.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS[value])
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         short = texts.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
         rows = sorted(short.join(F.broadcast(chosen), "id").collect())
         parts.append([r["text"].encode() for r in rows])
-    return fit_toxicity_model(*parts)
+    toxic_rate, ordinary_rate = (min(1.0, SAMPLE_DOCS[value] / counts.get(value, 1)) for value in (1, 0))
+    return fit_toxicity_model(*parts, rates=(toxic_rate, ordinary_rate))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
