@@ -28,16 +28,18 @@ def text_slices(batch: pa.RecordBatch, text: int, limit: int = BATCH_TEXT_BYTES)
         start = stop
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, text: int = 1) -> DataFrame:
+def map_texts(
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, text: int = 1, limit: int = BATCH_TEXT_BYTES
+) -> DataFrame:
     """One output table from ``df``: ``make()`` runs once per task and gives a function of a small batch.
 
-    ``text`` is the position of the column whose bytes bound the batch size.
+    ``text`` is the position of the column whose bytes bound the batch size, to about ``limit``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, limit):
                 out = work(part)
                 if out is not None:
                     yield pa.RecordBatch.from_pydict(out)

@@ -16,10 +16,12 @@ from patronage.llm import (
     line_dedup,
     neighbour_search,
     record_files,
+    repetition,
     secret_scan,
     source_mixing,
     token_counts,
     toxicity,
+    whitening,
 )
 from patronage.session import new_work_dir
 from patronage.sources.tables import read_table
@@ -137,6 +139,21 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: word, symbol and repetition counts, and whether it passes the quality rules."""
+    found = repetition.quality_verdicts(repetition.repetition_counts(read_table(spark, tables_dir, "documents")))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(F.col("id").alias("doc_id"), *base, "n_lines", "dup_line_chars", "repeat_chars")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding and component: its whitened coordinate, with how far the vector lies from the mean of all."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    rows = found.select(F.col("id").alias("vec_id"), "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened"))
+    share = F.col("explained")[F.col("place")].alias("explained")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened", share, "identity_error")
+
+
 def clean_of_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` that the toxicity model does not predict to be toxic."""
     return toxicity.without_toxic(docs, _toxicity_model(spark, docs, tables_dir))
