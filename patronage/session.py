@@ -41,7 +41,19 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work root for one run of ``job``."""
-    return f"{work_root(spark)}/patronage/{job}/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/patronage/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+_made: set[str] = set()
+
+
+def drop_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_work_dir`` named in this process; any other path is an error."""
+    _made.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def staged(df: DataFrame) -> DataFrame:
