@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.learning.histogram_boosting import TreeSettings, fit_boosted_trees
 from patronage.operators.clustering import ValueClusterer
 from patronage.operators.correlation import target_correlations
 from patronage.operators.lines import kept_lines
 from patronage.operators.periods import period_measures
 from patronage.operators.quantiles import approx_trim_above_quantile, exact_quantiles, trim_above_quantile
+from patronage.operators.splits import holdout_split
 from patronage.plans.duckdb_sql import KEPT_LINES_CTE
 from patronage.plans.segmentation import RFM_COLUMNS, fit_rfm_clusters, score_rfm
 from patronage.sources import read_table
@@ -30,6 +32,9 @@ LTV_END = dt.datetime(2011, 12, 1)
 LTV_COLUMNS = RFM_COLUMNS + ["future_revenue", "ltv_tier"]
 
 
+TIERS = [0, 1, 2]
+
+
 class EmptyCohortError(ValueError):
     """No customer has a line in the observation period (or none survives trimming)."""
 
@@ -185,29 +190,14 @@ def ltv_tier_classifier_of(
     Returns per-customer predictions (customer_id, split, ltv_tier, predicted_tier) and
     the train and test accuracy table. Features never include customer_id or future revenue.
     """
-    from pyspark.ml.feature import VectorAssembler
-
-    from patronage.learning.boosting import fit_boosted_classes
-    from patronage.operators.splits import holdout_split
-
     wide, seg = with_segment_indicators(tiers)
-    feats = LTV_FEATURES + seg
-    data = (
-        VectorAssembler(inputCols=feats, outputCol="features")
-        .transform(holdout_split(wide, "customer_id", test_share, seed).withColumns(
-            {c: F.col(c).cast("double") for c in feats}
-        ))
-        .withColumn("label", F.col("ltv_tier"))
-        .transform(staged)
-    )
+    x = F.array(*[F.col(c).cast("double") for c in LTV_FEATURES + seg])
+    data = holdout_split(wide, "customer_id", test_share, seed).withColumn("x", x).transform(staged)
     train = data.where(F.col("split") == "train")
-    classes = sorted(r[0] for r in train.select("ltv_tier").distinct().collect())
-    model = fit_boosted_classes(train, classes, rounds=rounds, depth=depth, rate=rate, seed=seed)
+    model = fit_boosted_trees(train, [TreeSettings(depth, rate)], TIERS, rounds, label="ltv_tier")[0].trees
     if model_path:
-        model.save(model_path)
-    scored = model.transform(data).select(
-        "customer_id", "split", "ltv_tier", F.col("prediction").cast("int").alias("predicted_tier")
-    )
+        model.save(tiers.sparkSession, model_path)
+    scored = model.transform(data).select("customer_id", "split", "ltv_tier", F.col("prediction").alias("predicted_tier"))
     accuracy = scored.groupBy("split").agg(
         F.avg((F.col("predicted_tier") == F.col("ltv_tier")).cast("double")).alias("accuracy")
     )
