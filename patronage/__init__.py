@@ -7,4 +7,4 @@ an MLlib pipeline; only small fitted summaries (cluster cuts, vocabularies, mode
 parameters) ever reach the driver.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "churn_scores":
         scores = churn.churn_scores(spark, args.tables)
         scores.write.mode("errorifexists").parquet(f"{args.out}/scores")
-        churn.churn_accuracy(scores).write.mode("errorifexists").parquet(f"{args.out}/accuracy")
+        churn.accuracy_of(scores).write.mode("errorifexists").parquet(f"{args.out}/accuracy")
         churn.churn_feature_importance(spark, args.tables).write.mode("errorifexists").parquet(f"{args.out}/importance")
         churn.churn_glm(spark, args.tables).write.mode("errorifexists").parquet(f"{args.out}/glm")
         return

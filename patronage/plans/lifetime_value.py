@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.learning.histogram_boosting import TreeSettings, fit_boosted_trees
-from patronage.operators.clustering import ValueClusterer
+from patronage.operators.clustering import ClusterModel, ValueClusterer
 from patronage.operators.correlation import target_correlations
 from patronage.operators.lines import kept_lines
 from patronage.operators.periods import period_measures
@@ -44,19 +44,17 @@ def ltv_cohort(kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END)
     return period_measures(kept, start, cutoff, end).transform(staged)
 
 
-def scored_cohort(kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END, k: int = 4) -> DataFrame:
-    """The cohort with RFM clusters, score and segment fitted on all observed customers."""
+def fitted_cohort(kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END, k: int = 4) -> tuple[DataFrame, ClusterModel]:
+    """The cohort with RFM clusters, score and segment, and the clusters, fitted on all observed customers."""
     cohort = ltv_cohort(kept, start, cutoff, end)
     if cohort.isEmpty():
         raise EmptyCohortError(f"no customer has a line in [{start}, {cutoff})")
-    return score_rfm(cohort, fit_rfm_clusters(cohort, k))
+    clusters = fit_rfm_clusters(cohort, k)
+    return score_rfm(cohort, clusters), clusters
 
 
-def lifetime_value_tiers_from_lines(
-    kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END, q: float = 0.99, tiers: int = 3
-) -> DataFrame:
+def tiers_of(scored: DataFrame, q: float = 0.99, tiers: int = 3) -> DataFrame:
     """Customers below the q quantile of future revenue, with their LTV tier (0..tiers-1)."""
-    scored = scored_cohort(kept, start, cutoff, end)
     kept_customers = trim_above_quantile(scored, "future_revenue", q).transform(staged)
     if kept_customers.isEmpty():
         raise EmptyCohortError("no customer is below the future-revenue trim threshold")
@@ -64,6 +62,13 @@ def lifetime_value_tiers_from_lines(
     return model.transform(kept_customers, {"future_revenue": "ltv_tier"}).select(*LTV_COLUMNS)
 
 
+def lifetime_value_tiers_from_lines(
+    kept: DataFrame, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END, q: float = 0.99, tiers: int = 3
+) -> DataFrame:
+    """Future-revenue tier and observation RFM of every customer that the trim keeps."""
+    return tiers_of(fitted_cohort(kept, start, cutoff, end)[0], q, tiers)
+
+
 def _kept(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept_lines(read_table(spark, source_dir, "invoice_lines"))
 
@@ -86,7 +91,7 @@ def ltv_score_points(
     spark: SparkSession, source_dir: str, start=LTV_START, cutoff=LTV_CUTOFF, end=LTV_END, below: float = 30000.0
 ) -> DataFrame:
     """Overall score against future revenue for untrimmed cohort customers with future revenue below ``below``."""
-    scored = scored_cohort(_kept(spark, source_dir), start, cutoff, end)
+    scored, _ = fitted_cohort(_kept(spark, source_dir), start, cutoff, end)
     return scored.where(F.col("future_revenue") < below).select("customer_id", "overall_score", "future_revenue")
 
 
@@ -198,13 +203,25 @@ def ltv_tier_classifier_of(
     if model_path:
         model.save(tiers.sparkSession, model_path)
     scored = model.transform(data).select("customer_id", "split", "ltv_tier", F.col("prediction").alias("predicted_tier"))
-    accuracy = scored.groupBy("split").agg(
-        F.avg((F.col("predicted_tier") == F.col("ltv_tier")).cast("double")).alias("accuracy")
-    )
-    return scored, accuracy
+    return scored, tier_accuracy(scored)
 
 
 def ltv_tier_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted LTV tier of every trimmed-cohort customer, with its train/test side."""
     scored, _ = ltv_tier_classifier_of(lifetime_value_tiers(spark, source_dir))
     return scored
+
+
+def tier_accuracy(scored: DataFrame) -> DataFrame:
+    """Per split: customers, share of right predictions, and the share of the commonest tier."""
+    right = F.count_if(F.col("predicted_tier") == F.col("ltv_tier"))
+    tiers = scored.groupBy("split", "ltv_tier").agg(F.count(F.lit(1)).alias("n"), right.alias("right"))
+    total = F.sum("n")
+    return tiers.groupBy("split").agg(
+        total.alias("customers"), (F.sum("right") / total).alias("accuracy"), (F.max("n") / total).alias("majority_share")
+    )
+
+
+def ltv_tier_classifier_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a tier classifier fitted on this run is right, beside always guessing the commonest tier."""
+    return tier_accuracy(ltv_tier_classifier(spark, source_dir))

@@ -1,23 +1,21 @@
 """Market response: how much does each offer lift conversion, and can a model predict it?
 
 Breakdowns are one unpivot + one aggregate; uplift is one aggregate + a window over
-the handful of offers. The response model is MLlib boosted trees on recipient
-features (history tier, flags and one indicator per zip code, channel and offer),
-trained on a keyed 80% split and evaluated on the rest.
+the handful of offers. The response model is boosted trees on recipient features
+(history tier, flags and one indicator per zip code, channel and offer), trained on a
+keyed 80% split and evaluated on the rest. It can also score recipients under offers
+that they did not get, by exchanging the offer's indicators.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.learning.artefacts import load_json, new_version, newest_version, publish, save_json
-from patronage.learning.sizing import right_sized
+from patronage.learning.histogram_boosting import BoostedTrees, TreeSettings, fit_boosted_trees
 from patronage.operators.clustering import ClusterModel, ValueClusterer
 from patronage.operators.encoding import CategoryEncoder
 from patronage.operators.profile import rate_by
@@ -93,7 +91,7 @@ def segment_offer_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
 class ResponseModel:
     """History clusters, category vocabularies, fill values and boosted trees for conversion."""
 
-    def __init__(self, clusters: ClusterModel, encoder: CategoryEncoder, fills: dict, trees: GBTClassificationModel):
+    def __init__(self, clusters: ClusterModel, encoder: CategoryEncoder, fills: dict, trees: BoostedTrees):
         self.clusters, self.encoder, self.fills, self.trees = clusters, encoder, fills, trees
 
     def features(self) -> list[str]:
@@ -112,10 +110,22 @@ class ResponseModel:
         onehot = CategoryEncoder(binary={}, onehot=encoder.onehot)
         return filled.withColumns(onehot.columns())
 
+    def feature_array(self, offer: str | None = None) -> Column:
+        """The features of an encoded row; with ``offer``, as if the recipient had got that offer."""
+        indicators = dict(zip(self.encoder.indicator_names("offer"), self.encoder.onehot["offer"]))
+        value = lambda name: F.col(name) if offer is None or name not in indicators else F.lit(indicators[name] == offer).cast("int")
+        return F.array(*[value(name).cast("double") for name in self.features()])
+
     def score(self, df: DataFrame) -> DataFrame:
-        enc = self._encode(df, self.clusters, self.encoder, self.fills)
-        vec = VectorAssembler(inputCols=self.features(), outputCol="features").transform(enc)
-        return self.trees.transform(vec).withColumn("conversion_probability", vector_to_array("probability")[1])
+        """``df`` with the features and ``conversion_probability``."""
+        encoded = self._encode(df, self.clusters, self.encoder, self.fills)
+        return encoded.withColumn("conversion_probability", self.trees.probabilities(self.feature_array())[1])
+
+    def score_offers(self, df: DataFrame, offers: list[str]) -> DataFrame:
+        """``df`` with ``by_offer``: the conversion probability under each of ``offers``, whatever was sent."""
+        encoded = self._encode(df, self.clusters, self.encoder, self.fills)
+        under = [F.struct(F.lit(o).alias("offer"), self.trees.probabilities(self.feature_array(o))[1].alias("probability")) for o in offers]
+        return encoded.withColumn("by_offer", F.array(*under).cast("array<struct<offer: string, probability: double>>"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_json(
@@ -123,7 +133,7 @@ class ResponseModel:
             {"clusters": self.clusters.to_json(), "encoder": self.encoder.to_json(), "fills": self.fills},
             f"{path}/preparation",
         )
-        self.trees.write().overwrite().save(f"{path}/trees")
+        self.trees.save(spark, f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ResponseModel":
@@ -132,12 +142,12 @@ class ResponseModel:
             ClusterModel.from_json(raw["clusters"]),
             CategoryEncoder.from_json(raw["encoder"]),
             raw["fills"],
-            GBTClassificationModel.load(f"{path}/trees"),
+            BoostedTrees.load(spark, f"{path}/trees"),
         )
 
     @classmethod
     def fit(
-        cls, split: DataFrame, rounds: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 56
+        cls, split: DataFrame, rounds: int = 100, depth: int = 6, rate: float = 0.3
     ) -> "ResponseModel":
         train = split.where(F.col("split") == "train").transform(staged)
         # History tiers are those of the whole recipient table, as in the history cluster report.
@@ -147,16 +157,10 @@ class ResponseModel:
         encoder.onehot = {**levels.onehot, **{c: v for c, v in levels.binary.items()}}
         fills = {"history": float(train.agg(F.avg("history")).first()[0] or 0.0)}
         enc = cls._encode(train, clusters, encoder, fills)
-        feats = NUMERIC_FEATURES + encoder.feature_names()
-        vec = (
-            VectorAssembler(inputCols=feats, outputCol="features")
-            .transform(enc)
-            .withColumn("label", F.col("conversion").cast("double"))
-        )
-        trees = GBTClassifier(
-            maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, checkpointInterval=10, maxBins=64
-        ).fit(right_sized(vec.select("features", "label")))
-        return cls(clusters, encoder, fills, trees)
+        model = cls(clusters, encoder, fills, None)
+        rows = enc.select(model.feature_array().alias("x"), "conversion")
+        model.trees = fit_boosted_trees(rows, [TreeSettings(depth, rate)], [0, 1], rounds, label="conversion")[0].trees
+        return model
 
 
 def _model_dir(spark: SparkSession, source_dir: str) -> str:
@@ -203,6 +207,33 @@ def response_model_uptick(spark: SparkSession, source_dir: str) -> DataFrame:
     return uptick(holdout_scores(spark, source_dir, model))
 
 
+def recommended_offers(recipients: DataFrame, model: ResponseModel, control: str = "No Offer", order_value: float = 25.0) -> DataFrame:
+    """The offer most likely to convert each recipient, and the revenue expected beyond sending none.
+
+    All offers that occur among ``recipients`` are compared; equal ones go to ``control``,
+    then to the first by name. The offer that a recipient really got has no influence.
+    """
+    rows = recipients.dropDuplicates()
+    offers = sorted(r[0] for r in rows.select("offer").where("offer IS NOT NULL").distinct().collect())  # a handful of names
+    scored = model.score_offers(rows.withColumn("offer", F.lit(None).cast("string")), offers)
+    ranked = F.transform("by_offer", lambda o: F.struct((-o["probability"]).alias("p"), (o["offer"] != control).alias("sent"), o["offer"].alias("offer")))
+    none = F.get(F.filter("by_offer", lambda o: o["offer"] == control), 0)["probability"]
+    best = scored.select("customer_id", F.array_min(ranked).alias("best"), none.alias("control_probability"))
+    return best.select(
+        "customer_id",
+        F.col("best.offer").alias("recommended_offer"),
+        (-F.col("best.p")).alias("recommended_probability"),
+        "control_probability",
+        (order_value * (-F.col("best.p") - F.col("control_probability"))).alias("expected_revenue_gain"),
+    )
+
+
+def offer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best offer for every recipient, by a response model fitted on this run."""
+    model = ResponseModel.load(spark, save_new_response_model(spark, source_dir))
+    return recommended_offers(_recipients(spark, source_dir), model)
+
+
 OFFER_UPLIFT_SQL = """WITH per AS (
   SELECT offer, count(*) AS rows, avg(conversion) AS conversion_rate FROM campaign_recipients
   WHERE offer IS NOT NULL GROUP BY offer

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import purchase_window_class
 from patronage.operators.cadence import day_gaps, gap_summary, purchase_days, purchase_timeline
+from patronage.operators.clustering import ClusterModel
 from patronage.operators.correlation import correlation_pairs
 from patronage.operators.lines import kept_lines, period
 from patronage.operators.periods import days_to_next_purchase, period_measures
@@ -70,10 +71,17 @@ def next_purchase_features_from_lines(
     Customers with fewer than four observation purchase days get no row; RFM clusters are
     still fitted on every observed customer.
     """
+    return features_and_clusters(kept, start, cutoff, end, cuts)[0]
+
+
+def features_and_clusters(
+    kept: DataFrame, start=NP_START, cutoff=NP_CUTOFF, end=NP_END, cuts=WINDOW_CUTS, clusters: ClusterModel | None = None
+) -> tuple[DataFrame, ClusterModel]:
+    """The feature table and its RFM clusters, or the table under ``clusters`` fitted on another period."""
     labels = purchase_labels(kept, start, cutoff, end, cuts).transform(staged)
-    scored = score_rfm(labels, fit_rfm_clusters(labels))
+    clusters = clusters or fit_rfm_clusters(labels)
     gaps = gap_summary(day_gaps(purchase_days(kept.where(period(start, cutoff)))))
-    return scored.join(gaps, "customer_id").select(*FEATURE_COLUMNS)
+    return score_rfm(labels, clusters).join(gaps, "customer_id").select(*FEATURE_COLUMNS), clusters
 
 
 def next_purchase_features(
