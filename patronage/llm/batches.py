@@ -8,7 +8,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from patronage.session import new_work_dir
 
@@ -64,6 +66,23 @@ def saved(df: DataFrame, job: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_order(df: DataFrame) -> list[Column]:
+    """Columns that sort ``df`` as it was written, if it was read from files; else as its partitions lie."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 SLICE = 1 << 12
 SUMS = "name string, slice int, rows long, sums binary"
 

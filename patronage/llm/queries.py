@@ -23,6 +23,7 @@ from patronage.llm import (
     toxicity,
     whitening,
 )
+from patronage.llm.batches import stored_order
 from patronage.session import new_work_dir
 from patronage.sources.tables import read_table
 
@@ -60,14 +61,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, in training order: its size, its source's size and target, the words taken, and where in the run it is first read."""
     plan = source_mixing.training_mix(read_table(spark, tables_dir, "documents"), curriculum)
     first = F.try_element_at("passes", F.lit(1))["position"].alias("position")
-    rows = plan.select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken", first)
+    rows = plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", first)
     return rows.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
-def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def encoded_documents(spark: SparkSession, docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Write the documents' tokens to record files in a fresh shared folder and read them back, one row per record."""
     folder = new_work_dir(spark, "token-records")
-    record_files.write_records(docs, token_counts.default_tokenizer("word_bpe_49k.json"), folder, END_OF_DOCUMENT)
+    record_files.write_records(docs, token_counts.default_tokenizer("word_bpe_49k.json"), folder, END_OF_DOCUMENT, order=order)
     return record_files.read_records(spark, folder).withColumnRenamed("id", "doc_id")
 
 
@@ -175,5 +176,5 @@ def mixed_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def written_as_records(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row per record written: the document's place in the token stream, its tokens and their checksum."""
-    return encoded_documents(spark, docs)
+    """One row per record, in the order that ``docs`` was stored in: its place in the token stream, tokens and checksum."""
+    return encoded_documents(spark, docs, stored_order(docs))

@@ -5,10 +5,10 @@ and a masked CRC-32C of the payload, all little-endian: the framing of TFRecord
 payload is the document's id (64 bits) and its token ids, 16 bits each where the
 vocabulary allows it, else 32.
 
-Documents are sorted by id over the files. Each task writes one file under a name of its
-own; the index, a Parquet table with the place of every record, names the files that
-count, so a task that ran twice leaves no double. Readers can shuffle the index and read
-records one by one. Paths may lie on any file system that ``pyarrow.fs`` reaches.
+Documents lie in order of id, or in another order such as that of a training run. Each
+task writes one file under a name of its own; the index, a Parquet table with the place of
+every record, names the files that count, so a task that ran twice leaves no double.
+Readers can shuffle the index and read records one by one. Paths may lie on any file system that ``pyarrow.fs`` reaches.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import text_slices, texts
@@ -31,7 +32,10 @@ from patronage.llm.batches import text_slices, texts
 BLOCK = 64
 #: Reversed Castagnoli polynomial, and the constant that masked checksums add.
 CASTAGNOLI, MASK = 0x82F63B78, 0xA282EAD8
-CACHED_WORDS = 1_200_000
+#: Most words kept between batches; they take about 120 MB.
+CACHED_WORDS = 500_000
+#: What stands between words that are encoded together, and how many these are.
+SEPARATOR, JOINED_WORDS = "|", 512
 READ_BYTES = 4 << 20
 #: Longest run of characters that is encoded and remembered as one word.
 LONG_WORD = 64
@@ -80,7 +84,8 @@ def masked_crcs(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 class WordEncoder:
     """Token ids of whole texts under a tokenizer that never joins text across white space.
 
-    Each word is encoded by the tokenizers library once and its ids are kept.
+    Each word is encoded by the tokenizers library once and its ids are kept. New words are
+    encoded many at a time, with a separator between them if the tokenizer keeps it apart.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -91,6 +96,28 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.marks_apart = all(ids("thin" + m) == ids("thin") + ids(m) for m in (".", ",", ".,"))
+        self.separator = ids(SEPARATOR)
+        if len(self.separator) != 1 or ids(f"thin {SEPARATOR} thin") != ids("thin") + self.separator + ids("thin"):
+            self.separator = None
+
+    def _encode_new(self, words: list[str]) -> None:
+        alone = words
+        if self.separator:
+            alone, joined = [w for w in words if SEPARATOR in w], [w for w in words if SEPARATOR not in w]
+            groups = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
+            texts = [f" {SEPARATOR} ".join(group) for group in groups]
+            for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(encoding.ids, "<u4")
+                ends = np.append(np.flatnonzero(ids == self.separator[0]), len(ids))
+                if len(ends) != len(group):  # a word that the separator does not keep apart
+                    alone += group
+                    continue
+                data, start = ids.tobytes(), 0
+                for word, end in zip(group, ends.tolist()):
+                    self.known[word] = data[4 * start : 4 * end]
+                    start = end + 1
+        for word, encoding in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[word] = array("I", encoding.ids).tobytes()
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -107,11 +134,10 @@ class WordEncoder:
                 if letters.lower()[-1:].isalpha():
                     closed[word] = (letters, word[len(letters) :])
         whole = list((new - closed.keys()).union(*closed.values()).difference(known) if closed else new)
-        for word, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            known[word] = array("I", encoding.ids).tobytes()
+        self._encode_new(whole)
         for word, (letters, marks) in closed.items():
             known[word] = known[letters] + known[marks]
-        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new.union(whole):
             if len(word) > LONG_WORD:
                 del known[word]
@@ -141,17 +167,25 @@ def shared_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-INDEX = "id long, file string, position long, size long, n_tokens long"
+INDEX = "id long, file string, part int, position long, size long, n_tokens long"
 
 
 def write_records(
-    docs: DataFrame, tokenizer: str, folder: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", files: int | None = None
+    docs: DataFrame,
+    tokenizer: str,
+    folder: str,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    files: int | None = None,
+    order: list[Column] | None = None,
 ) -> DataFrame:
     """Encode all ``docs``, write their records under ``folder``, and return the index read back from it.
 
     ``end_id`` closes every document; a null text gives that id alone. Rows with a null id
     cannot be addressed and are left out. Rows that share an id each get a record. There
-    are as many files as shuffle partitions unless ``files`` says otherwise.
+    are as many files as shuffle partitions unless ``files`` says otherwise. Records follow
+    ``order``, by default the ids and then the texts.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
@@ -163,7 +197,7 @@ def write_records(
         width = 2 if top < 1 << 16 else 4
         name = f"records-{width * 8}-{uuid.uuid4().hex}.bin"
         store, root = fs.FileSystem.from_uri(folder)
-        position, out = 0, None
+        position, out, task = 0, None, TaskContext.get().partitionId()
         try:
             for batch in batches:
                 for part in text_slices(batch, 1, READ_BYTES):
@@ -177,16 +211,18 @@ def write_records(
                     begins = position + np.cumsum(sizes) - sizes
                     position += len(framed)
                     yield pa.RecordBatch.from_pydict(
-                        {"id": part.column(0), "file": pa.array([name] * len(ids)), "position": pa.array(begins), "size": pa.array(sizes), "n_tokens": pa.array([len(t) for t in tokens], pa.int64())}
+                        {"id": part.column(0), "file": pa.array([name] * len(ids)), "part": pa.array([task] * len(ids), pa.int32()), "position": pa.array(begins), "size": pa.array(sizes), "n_tokens": pa.array([len(t) for t in tokens], pa.int64())}
                     )
         finally:
             if out is not None:
                 out.close()
 
-    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    places = [column.alias(f"order_{i}") for i, column in enumerate(order or [])]
+    by = [f"order_{i}" for i in range(len(places))] or ["id", "text"]
+    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *places).where("id IS NOT NULL")
     count = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = chosen.repartitionByRange(count, "id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    ordered = chosen.repartitionByRange(count, *by[: len(places) or 1]).sortWithinPartitions(*by)
+    ordered.select("id", "text").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
@@ -223,13 +259,13 @@ def _records(stream, size: int, width: int) -> Iterator[tuple[np.ndarray, list[n
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """(id, start, n_tokens, ids_crc32) of every record, from the files that the index names.
 
-    ``start`` counts the ids of all records before it in order of id; ``ids_crc32`` is the
+    ``start`` counts the ids of all records before it in the order they were written in; ``ids_crc32`` is the
     CRC-32 of the record's ids as little-endian 32-bit numbers.
     """
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
-    files = index.groupBy("file").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"))
+    files = index.groupBy("file").agg(F.min("part").alias("part"), F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"))
     listed, before = [], 0
-    for row in sorted(files.collect(), key=lambda r: (r["first"], r["last"])):  # one small row for each file
+    for row in sorted(files.collect(), key=lambda r: r["part"]):  # one small row for each file
         listed.append((row["file"], before, row["bytes"]))
         before += row["tokens"]
 
@@ -251,3 +287,23 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "id long, start long, n_tokens long, ids_crc32 long")
     rows = spark.createDataFrame(spark.sparkContext.parallelize(listed, len(listed)), "file string, before long, bytes long")
     return rows.mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long")
+
+
+def records_at(index: DataFrame, folder: str) -> DataFrame:
+    """(id, tokens) of the records that ``index`` rows point to, read one by one in the order of those rows.
+
+    ``index`` is the index of ``folder`` or any part of it, sampled or shuffled as a reader likes.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        name, stream = None, None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["file"] != name:
+                    name, stream = row["file"], store.open_input_file(f"{root}/{row['file']}")
+                stream.seek(row["position"])
+                for ids, tokens in _records(stream, row["size"], int(name.split("-")[1]) // 8):
+                    yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "tokens": pa.array([t.astype("<i8") for t in tokens], pa.list_(pa.int64()))})
+
+    return index.select("file", "position", "size").mapInArrow(read, "id long, tokens array<long>")

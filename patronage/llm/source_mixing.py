@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import saved
+from patronage.llm.batches import saved, unused_name
 
 #: Sources are configured one by one, so their number is bounded.
 MAX_SOURCES = 100_000
@@ -163,12 +163,13 @@ def mixed_documents(
     A cut changes only the text column.
     """
     plan = training_mix(docs, schedule_of, epochs, most, id_col, text_col, source_col).dropDuplicates(["id", "text_hash"])
-    reads = plan.select(F.col("id").alias("_id"), "text_hash", F.col("size").alias("_size"), F.explode("passes").alias("_pass"))
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("text_hash"))
-    joined = docs.join(reads, same)
-    whole = F.col("_pass.words") == F.col("_size")
-    cut = F.pandas_udf(first_words, "string")(F.when(~whole, F.col(text_col)), F.col("_pass.words"))
+    read = unused_name(docs, "_read")
+    reads = plan.select("id", "text_hash", "size", F.explode("passes").alias("pass")).select(F.struct("*").alias(read))
+    known = lambda field: F.col(f"{read}.{field}")
+    joined = docs.join(reads, F.col(id_col).cast("long").eqNullSafe(known("id")) & (F.xxhash64(text_col) == known("text_hash")))
+    whole = known("pass.words") == known("size")
+    cut = F.pandas_udf(first_words, "string")(F.when(~whole, F.col(text_col)), known("pass.words"))
     shown = [F.when(whole, F.col(c)).otherwise(cut).alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    both = joined.select(*shown, F.col("_pass.position").alias("_position"))
+    both = joined.select(*shown, known("pass.position").alias(read))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return both.repartitionByRange(partitions, "_position").sortWithinPartitions("_position").drop("_position")
+    return both.repartitionByRange(partitions, read).sortWithinPartitions(read).drop(read)

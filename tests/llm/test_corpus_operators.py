@@ -2,12 +2,15 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import components, fingerprint_groups, line_dedup, neighbour_search, queries, record_files, source_mixing, token_counts
+from patronage.llm.batches import stored_order
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, key string, id long, size int"
@@ -106,6 +109,25 @@ def test_records_round_trip_in_order_of_id(spark, tmp_path):
     assert got == want
 
 
+def test_records_follow_the_training_order(spark, tmp_path):
+    rows = [(i, f"text number {i} " * (1 + i % 5), "ab"[i % 2], i) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_hash int").withColumn("_read", F.lit(1))
+    schedule = lambda place: source_mixing.Schedule([0.0, 1.0], [1.0 - place, float(place)])
+    mixed = source_mixing.mixed_documents(docs, schedule)
+    assert mixed.columns == docs.columns
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    files = sorted(n for n in os.listdir(tmp_path / "mixed") if n.startswith("part"))
+    run = [r["doc_id"] for name in files for r in spark.read.parquet(str(tmp_path / "mixed" / name)).coalesce(1).collect()]
+    folder, stored = f"file://{tmp_path}/records", spark.read.parquet(str(tmp_path / "mixed"))
+    path = token_counts.default_tokenizer("word_bpe_49k.json")
+    index = record_files.write_records(stored, path, folder, 2, files=4, order=stored_order(stored))
+    records = record_files.read_records(spark, folder).orderBy("start").collect()
+    assert [r["id"] for r in records] == run != sorted(run)
+    assert sum(i % 2 for i in run[: len(run) // 2]) < sum(i % 2 for i in run[len(run) // 2 :])  # the second source comes late
+    found = record_files.records_at(index.where("id % 7 = 3").orderBy(F.rand(1)), folder).collect()
+    assert sorted((r["id"], zlib.crc32(np.array(r["tokens"], "<u4").tobytes())) for r in found) == sorted((r["id"], r["ids_crc32"]) for r in records if r["id"] % 7 == 3)
+
+
 def test_damaged_record_is_an_error(spark, tmp_path):
     folder = f"file://{tmp_path}/records"
     record_files.write_records(table(spark, [(1, "a few words", None, None)]), token_counts.default_tokenizer("word_bpe_49k.json"), folder, 2, files=1)
