@@ -1,15 +1,17 @@
 """Toxicity scores from compression lengths under two zstandard dictionaries.
 
-One dictionary holds typical ordinary text. The other holds the same text and, before it,
-wording that toxic documents repeat in ever new surroundings and ordinary ones lack. A
-window of text that compresses better with the second holds such wording; all other
-windows come out alike. A logistic curve over the differences, fitted on labelled
-documents that the dictionaries were not made from, turns them into a probability.
+One dictionary is trained on ordinary text. The other is the same with a part in front that
+is trained on passages of toxic texts: those made of byte sequences that toxic texts use in
+ever new surroundings and ordinary ones hardly at all. A window of text that compresses
+better with the second holds such wording; all other windows come out alike. A logistic
+curve over the differences, fitted on labelled documents that the dictionaries were not
+made from, turns them into a probability.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,51 +22,68 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import map_texts, utf8
 
-#: Most labelled documents of each class that a fit takes, by a hash of their ids, and the longest text among them.
+#: Most labelled documents of each class that a fit takes, by a hash of their ids, and the longest stretch of each.
 SAMPLE_DOCS = {1: 3_000, 0: 9_000}
-SAMPLE_TEXT_BYTES = 16 << 10
-#: Wanted words that one word found in the control group outweighs.
-FALSE_COST = 4
+SAMPLE_TEXT_CHARS = 16 << 10
+#: Bytes in a sequence; the fewest surroundings that a peculiar one has, and how much more frequent it is in toxic text.
+GRAM, SURROUNDINGS, RATIO = 5, 6, 10
 WINDOW, STEP = 64, 48
 ORDINARY_BYTES = 3_500
 TOXIC_BYTES = 16_000
 
 
-def _surroundings(texts: list[bytes]) -> Counter:
-    """In how many different surroundings (previous and next word) each word occurs; a copied passage adds one."""
-    numbers: dict[bytes, int] = {b"": 0}
-    seen = []
-    for text in texts:
-        own = np.array([0, *(numbers.setdefault(w, len(numbers)) for w in text.split()), 0], np.uint64)
-        around = (own[:-2] * np.uint64(0x9E3779B97F4A7C15) + own[2:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        seen.append(own[1:-1] << np.uint64(36) | around >> np.uint64(28))
-    different = np.unique(np.concatenate(seen)) if seen else np.zeros(0, np.uint64)
-    counts = np.bincount((different >> np.uint64(36)).astype(np.int64), minlength=len(numbers))
-    return Counter({word: int(counts[i]) for word, i in numbers.items() if counts[i]})
+def _grams(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Some megabytes of joined texts at a time, with the sequence of ``GRAM`` bytes at each place as a number."""
+    for i in range(0, len(texts), 512):
+        joined = b"\0".join([b"", *texts[i : i + 512], b"\0" * GRAM])
+        data = np.frombuffer(joined, np.uint8).astype(np.uint64)
+        grams = np.zeros(len(data) - GRAM + 1, np.uint64)
+        for k in range(GRAM):
+            grams = grams << np.uint64(8) | data[k : k + len(grams)]
+        yield joined, grams
 
 
-def _peculiar(own: Counter, other: Counter, least: int) -> list[bytes]:
-    """Words that ``own`` texts use at ten times the rate of ``other`` ones or more, the commonest last."""
-    scale = sum(own.values()) / max(1, sum(other.values()))
-    found = [w for w, n in own.items() if n >= least and len(w) >= 4 and n > 10 * scale * (other[w] + 0.5)]
-    return sorted(found, key=lambda w: (own[w], w))
+def _peculiar(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
+    """Sequences that toxic texts use in ``SURROUNDINGS`` places or more and at ``RATIO`` times the ordinary rate.
 
+    Places with the same bytes on both sides count once, so a copied text adds nothing.
+    """
+    pairs = []
+    for _, grams in _grams(toxic):
+        inner = grams[GRAM:-GRAM]
+        around = (grams[: -2 * GRAM] * np.uint64(0x9E3779B97F4A7C15) ^ grams[2 * GRAM :]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        pairs.append(np.stack([inner, around >> np.uint64(32)]))
+    seen = np.unique(np.concatenate([g << np.uint64(24) | a & np.uint64(0xFFFFFF) for g, a in pairs]))
+    found, counts = np.unique(seen >> np.uint64(24), return_counts=True)
+    found, counts = found[counts >= SURROUNDINGS], counts[counts >= SURROUNDINGS]
+    against = np.zeros(len(found) + 1)
+    for _, grams in _grams(ordinary):
+        place = np.minimum(np.searchsorted(found, grams), max(0, len(found) - 1))
+        against += np.bincount(np.where(found[place] == grams, place, len(found)), minlength=len(against)) if len(found) else 0
+    scale = sum(map(len, toxic)) / max(1, sum(map(len, ordinary)))
+    return found[counts > RATIO * scale * (against[:-1] + 0.5)]
 
-def toxic_wording(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """Text for the toxic dictionary.
 
-    How often a word must recur is found with a control group, ordinary texts that are
-    treated as if they were toxic: words found there count against a choice. The group is
-    as large as the toxic one, or half of the ordinary texts where those are few; a word
-    then has to recur in it proportionally less often, and each one found counts for more.
-    """
-    size = min(len(toxic), len(ordinary) // 2)
-    control, rest, share = ordinary[:size], ordinary[size:], size / len(toxic)
-    own, other = _surroundings(toxic), _surroundings(ordinary)
-    false, against = _surroundings(control), _surroundings(rest)
-    choices = [(_peculiar(own, other, n), len(_peculiar(false, against, n * share)) / share) for n in range(2, 40)]
-    words = max(choices, key=lambda c: len(c[0]) - FALSE_COST * c[1])[0]
-    return (b" " + b"  ".join(words) + b" ")[-TOXIC_BYTES:] if words else b""
+def toxic_wording(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
+    """The toxic part of the dictionary: passages made of peculiar sequences, the commonest last, each mostly new."""
+    peculiar = _peculiar(toxic, ordinary)
+    if not len(peculiar):
+        return b""
+    passages: dict[bytes, int] = defaultdict(int)
+    for joined, grams in _grams(toxic):
+        place = np.minimum(np.searchsorted(peculiar, grams), len(peculiar) - 1)
+        hit = np.flatnonzero(peculiar[place] == grams)
+        first = np.flatnonzero(np.diff(hit, prepend=-GRAM) > GRAM)
+        for start, end in zip(hit[first].tolist(), hit[np.append(first[1:], len(hit)) - 1].tolist() if len(hit) else []):
+            passages[joined[start : end + GRAM]] += 1
+    chosen, size, held = [], 0, set()
+    for passage, count in sorted(passages.items(), key=lambda p: (-p[1], p[0])):
+        own = {passage[i : i + GRAM] for i in range(len(passage) - GRAM + 1)}
+        if count > 1 and b"\0" not in passage and size + len(passage) <= TOXIC_BYTES and 2 * len(own - held) > len(own):
+            chosen.append(passage)
+            size += len(passage) + 1
+            held |= own
+    return b" ".join(chosen[::-1])
 
 
 @dataclass
@@ -113,7 +132,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
     def predicts(self, text: bytes, score: float) -> bool:
-        """Whether a text with this score counts as toxic. The share of toxic training documents alone condemns none."""
+        """Whether a text is to be dropped for this score. The share of toxic training documents alone condemns none."""
         return score >= 0.5 and self.judges(text)
 
 
@@ -161,16 +180,24 @@ def fit_toxicity_model(toxic: list[bytes], ordinary: list[bytes], rates: tuple[f
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample (``SAMPLE_DOCS``, ``SAMPLE_TEXT_BYTES``) of the documents that ``labels`` marks 0 or 1."""
+    """Fit on a bounded sample of the documents that ``labels`` marks 0 or 1.
+
+    It takes ``SAMPLE_DOCS`` documents of each class, and of a long text a stretch of
+    ``SAMPLE_TEXT_CHARS`` characters from a place that its id decides.
+    """
     marked = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
     marked = marked.where("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates()
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    spare = F.greatest(F.length("text") - SAMPLE_TEXT_CHARS, F.lit(0)) + 1
+    stretch = F.substring("text", (F.pmod(F.xxhash64("id", F.lit("place")), spare) + 1).cast("int"), F.lit(SAMPLE_TEXT_CHARS))
     parts = []
     for value in (1, 0):
-        chosen = marked.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS[value])
-        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        short = texts.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-        rows = sorted(short.join(F.broadcast(chosen), "id").collect())
+        # A threshold on the hash leaves little more than is wanted, however many tasks send their rows.
+        share = min(1.0, (1.2 * SAMPLE_DOCS[value] + 200) / max(1, counts.get(value, 0)))
+        near = marked.where((F.col("toxic") == value) & (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))))
+        chosen = near.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS[value])
+        rows = sorted(texts.where("text IS NOT NULL").join(F.broadcast(chosen), "id").select("id", stretch.alias("text")).collect())
         parts.append([r["text"].encode() for r in rows])
     toxic_rate, ordinary_rate = (min(1.0, SAMPLE_DOCS[value] / counts.get(value, 1)) for value in (1, 0))
     return fit_toxicity_model(*parts, rates=(toxic_rate, ordinary_rate))
@@ -179,7 +206,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score, predicted) for every row of ``docs``; ``predicted`` is 1 from a score of 0.5.
 
-    Null text is empty. Empty texts, and all texts if the labels did not allow a fit, are predicted 0.
+    Null text is empty. Empty texts, and all texts if the labels did not allow a fit, score the
+    share of toxic documents among the labelled ones.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -187,7 +215,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
         def work(batch: pa.RecordBatch) -> dict:
             texts = utf8(batch.column(1))
             scores = [sent.value.score(t) for t in texts]
-            predicted = [int(sent.value.predicts(t, s)) for t, s in zip(texts, scores)]
+            predicted = [int(s >= 0.5) for s in scores]
             return {"id": batch.column(0), "score": pa.array(scores, pa.float64()), "predicted": pa.array(predicted, pa.int32())}
 
         return work
