@@ -27,15 +27,16 @@ SAMPLE_DOCS = {1: 3_000, 0: 9_000}
 SAMPLE_TEXT_CHARS = 16 << 10
 #: Bytes in a sequence; the fewest surroundings that a peculiar one has, and how much more frequent it is in toxic text.
 GRAM, SURROUNDINGS, RATIO = 5, 6, 10
+PARTS = 7
 WINDOW, STEP = 64, 48
 ORDINARY_BYTES = 3_500
 TOXIC_BYTES = 16_000
 
 
 def _grams(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
-    """Some megabytes of joined texts at a time, with the sequence of ``GRAM`` bytes at each place as a number."""
-    for i in range(0, len(texts), 512):
-        joined = b"\0".join([b"", *texts[i : i + 512], b"\0" * GRAM])
+    """A few joined texts at a time, to bound memory, with the sequence of ``GRAM`` bytes at each place as a number."""
+    for i in range(0, len(texts), 64):
+        joined = b"\0".join([b"", *texts[i : i + 64], b"\0" * GRAM])
         data = np.frombuffer(joined, np.uint8).astype(np.uint64)
         grams = np.zeros(len(data) - GRAM + 1, np.uint64)
         for k in range(GRAM):
@@ -48,14 +49,18 @@ def _peculiar(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
 
     Places with the same bytes on both sides count once, so a copied text adds nothing.
     """
-    pairs = []
-    for _, grams in _grams(toxic):
-        inner = grams[GRAM:-GRAM]
-        around = (grams[: -2 * GRAM] * np.uint64(0x9E3779B97F4A7C15) ^ grams[2 * GRAM :]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        pairs.append(np.stack([inner, around >> np.uint64(32)]))
-    seen = np.unique(np.concatenate([g << np.uint64(24) | a & np.uint64(0xFFFFFF) for g, a in pairs]))
-    found, counts = np.unique(seen >> np.uint64(24), return_counts=True)
-    found, counts = found[counts >= SURROUNDINGS], counts[counts >= SURROUNDINGS]
+    found, counts = [], []
+    for part in range(PARTS):  # a share of all sequences at a time, to bound memory
+        seen = [np.zeros(0, np.uint64)]
+        for _, grams in _grams(toxic):
+            at = np.flatnonzero(grams[GRAM:-GRAM] % np.uint64(PARTS) == part)
+            around = (grams[at] * np.uint64(0x9E3779B97F4A7C15) ^ grams[at + 2 * GRAM]) * np.uint64(0xC2B2AE3D27D4EB4F)
+            seen.append(np.unique(grams[at + GRAM] << np.uint64(24) | around >> np.uint64(40)))
+        own, places = np.unique(np.unique(np.concatenate(seen)) >> np.uint64(24), return_counts=True)
+        found.append(own[places >= SURROUNDINGS])
+        counts.append(places[places >= SURROUNDINGS])
+    found, counts = np.concatenate(found), np.concatenate(counts)
+    found, counts = found[np.argsort(found)], counts[np.argsort(found)]
     against = np.zeros(len(found) + 1)
     for _, grams in _grams(ordinary):
         place = np.minimum(np.searchsorted(found, grams), max(0, len(found) - 1))
