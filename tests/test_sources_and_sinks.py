@@ -1,8 +1,10 @@
 """Readers and sinks on small files the tests write: workbooks, CSV quarantine, store, export."""
 
+import csv
 import datetime as dt
 import io
 import os
+import random
 import zipfile
 
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import types as T
 
 from patronage.plans.measure_store import MeasureStore
 from patronage.sources import INVOICE_LINES_SCHEMA
-from patronage.sources.csv import read_invoice_csv
+from patronage.sources.csv import INVOICE_CSV_COLUMNS, read_invoice_csv, read_latin1_csv
+from patronage.sources.csv_records import csv_records, read_by_header
 from patronage.sources.sinks import export_by_segment
 from patronage.sources.workbooks import first_sheet_rows, read_workbooks
 
@@ -112,8 +115,35 @@ def test_csv_quotes_and_field_counts(spark, tmp_path):
     assert {(r["raw"], r["reason"]) for r in bad.collect()} == {(long, "wrong_field_count"), (short, "wrong_field_count")}
 
 
-def test_csv_with_swapped_columns_is_an_error(spark, tmp_path):
+def test_csv_columns_are_found_by_name(spark, tmp_path):
     header = "stock_code,invoice_no,description,quantity,invoice_date,unit_price,customer_id,country"
     path = _csv(tmp_path / "csv", "A1,500001,MUG,2,8/1/2011 9:07,1.5,100,France", header=header)
-    with pytest.raises(Exception, match="(?i)header"):
-        read_invoice_csv(spark, path)[0].collect()
+    (tmp_path / "csv" / "usual.csv").write_text(f"{','.join(INVOICE_CSV_COLUMNS)}\r\n500002,B2,CUP,1,8/1/2011 9:07,1.5,100,France\r\n", encoding="latin-1", newline="")
+    rows = sorted((r["invoice_no"], r["stock_code"], r["country"]) for r in read_invoice_csv(spark, path)[0].collect())
+    assert rows == [("500001", "A1", "France"), ("500002", "B2", "France")]
+    with pytest.raises(ValueError, match="header"):
+        read_invoice_csv(spark, _csv(tmp_path / "other", "1,2", header="invoice_no,price"))
+
+
+def test_one_quoted_file_is_read_by_many_tasks(spark, tmp_path):
+    rng = random.Random(6)
+    text = lambda: "".join(rng.choice(["a", "é", ",", '"', "\n", "\r\n", " ", "long words "]) for _ in range(rng.randrange(40)))
+    rows = [(str(i), "x" + text() + "x", "x" * rng.randrange(3)) for i in range(600)] + [("600", "x" + "\n" * 5000 + "x", "y")]
+    (tmp_path / "csv").mkdir()
+    with open(tmp_path / "csv" / "big.csv", "w", encoding="latin-1", newline="") as f:
+        csv.writer(f).writerows([("id", "text", "note"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_by_header(spark, str(tmp_path / "csv"), ["text", "id", "note"])
+        assert csv_records(spark, str(tmp_path / "csv")).where("header").count() == 1
+        got = sorted((int(r["id"]), r["text"], r["note"] or "") for r in found.collect())
+        assert spark.read.text(str(tmp_path / "csv")).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(int(i), t, n) for i, t, n in rows]
+
+
+def test_general_reader_keeps_doubled_quotes(spark, tmp_path):
+    path = _csv(tmp_path / "csv", '1,"12"" RULER, RED"', header="id,name")
+    assert [tuple(r) for r in read_latin1_csv(spark, path).collect()] == [(1, '12" RULER, RED')]
