@@ -15,6 +15,8 @@ import re
 from patronage.plans import (
     accounts,
     churn,
+    cohorts,
+    forecasts,
     lifetime_value,
     market_response,
     measure_store,
@@ -24,7 +26,7 @@ from patronage.plans import (
     segmentation,
     window_classifiers,
 )
-from patronage.session import build_session
+from patronage.session import build_session, staged
 
 JOBS = {
     "rfm_segmentation": segmentation.rfm_segmentation,
@@ -54,6 +56,15 @@ JOBS = {
     "offer_uplift": market_response.offer_uplift_job,
     "response_model_uptick": market_response.response_model_uptick,
     "segment_offer_uplift": market_response.segment_offer_uplift,
+    "offer_recommendations": market_response.offer_recommendations,
+    "churn_accuracy": churn.churn_accuracy,
+    "subscriber_survival": churn.subscriber_survival,
+    "cohort_retention": cohorts.cohort_retention,
+    "segment_migration": cohorts.segment_migration,
+    "customer_churn_from_lines": cohorts.customer_churn_from_lines,
+    "next_purchase_forecast": forecasts.next_purchase_forecast,
+    "next_purchase_backtest": forecasts.next_purchase_backtest,
+    "ltv_tier_forecast": forecasts.ltv_tier_forecast,
     "customer_measures_upsert": measure_store.customer_measures_upsert,
 }
 
@@ -90,12 +101,24 @@ def main(argv: list[str] | None = None) -> None:
         scored.write.mode("errorifexists").parquet(f"{args.out}/predictions")
         accuracy.write.mode("errorifexists").parquet(f"{args.out}/accuracy")
         return
+    parts = None  # tables of the jobs that give several
     if args.job == "churn_scores":
-        scores = churn.churn_scores(spark, args.tables)
-        scores.write.mode("errorifexists").parquet(f"{args.out}/scores")
-        churn.accuracy_of(scores).write.mode("errorifexists").parquet(f"{args.out}/accuracy")
-        churn.churn_feature_importance(spark, args.tables).write.mode("errorifexists").parquet(f"{args.out}/importance")
-        churn.churn_glm(spark, args.tables).write.mode("errorifexists").parquet(f"{args.out}/glm")
+        scores = churn.churn_scores(spark, args.tables).transform(staged)
+        model = churn.churn_model(spark, args.tables)  # the one just fitted
+        parts = {
+            "scores": scores,
+            "accuracy": churn.accuracy_of(scores),
+            "importance": churn.importance_of(model, spark),
+            "glm": churn.churn_glm(spark, args.tables),
+        }
+    if args.job == "churn_profile":
+        parts = {"rates": churn.churn_profile(spark, args.tables), "roles": churn.subscriber_column_roles(spark, args.tables)}
+    if args.job == "response_model_uptick":
+        uptick = market_response.response_model_uptick(spark, args.tables)
+        parts = {"uptick": uptick, "probabilities": market_response.conversion_probability_scores(spark, args.tables)}
+    if parts:
+        for name, table in parts.items():
+            table.write.mode("errorifexists").parquet(f"{args.out}/{name}")
         return
     if args.job == "next_purchase_classifier":
         kwargs.setdefault("model_path", f"{args.out}/model")

@@ -11,7 +11,8 @@ def export_by_segment(df: DataFrame, target: str, segment: str = "segment") -> s
     """Write header CSV (UTF-8) with one subfolder per segment value as the new ``target`` folder.
 
     The files are written beside it and take its place by a rename, so no reader meets a mix
-    of two runs. A folder that stood there before is kept as ``<target>.replaced-<id>``.
+    of two runs. A folder that stood there before is kept as ``<target>.replaced-<id>``,
+    or put back if the new one cannot take its place.
     """
     spark, target, run = df.sparkSession, target.rstrip("/"), uuid.uuid4().hex[:8]
     new, old = f"{target}.new-{run}", f"{target}.replaced-{run}"
@@ -21,6 +22,8 @@ def export_by_segment(df: DataFrame, target: str, segment: str = "segment") -> s
     if files.exists(path(target)) and not files.rename(path(target), path(old)):
         raise OSError(f"{target} could not be moved aside")
     if not files.rename(path(new), path(target)):
+        if files.exists(path(old)):
+            files.rename(path(old), path(target))
         raise OSError(f"{new} could not take the place of {target}")
     return target
 
