@@ -1,10 +1,11 @@
 """A stored per-customer measure table refreshed by merging new lines, not by recomputing history.
 
-Each merge aggregates only the increment's lines per customer, full-outer-joins that
-onto the current version (earliest first time, latest last time, counts and revenue
-added) and writes the next version together with the list of increment ids it
-contains. A version counts only once its completion marker is written, and an
-increment id already in the current version is skipped, so rerunning a merge - or
+Customers lie in buckets by a hash of their id. Each merge aggregates only the increment's
+lines per customer and rewrites only the buckets that hold one of them: the stored rows are
+joined (earliest first time, latest last time, counts and revenue added) and written to the
+folder of a new version. The version's completion marker says which folder holds each bucket
+and which increments the table contains. A version counts only once that marker is written,
+and an increment id already in the current version is skipped, so rerunning a merge - or
 retrying one that failed half-way - leaves the table unchanged.
 """
 
@@ -19,10 +20,10 @@ from patronage.learning.artefacts import exists, load_json, save_json
 from patronage.functions.dates import ntz_literal
 from patronage.operators.lines import kept_lines
 from patronage.plans.duckdb_sql import KEPT_LINES_CTE
-from patronage.session import new_work_dir
+from patronage.session import new_work_dir, staged
 from patronage.sources import read_table
 
-MEASURES = ["first_invoice_ts", "last_invoice_ts", "frequency", "revenue"]
+STORED = "customer_id long, first_invoice_ts timestamp_ntz, last_invoice_ts timestamp_ntz, frequency long, revenue double"
 
 
 def increment_measures(lines: DataFrame) -> DataFrame:
@@ -35,8 +36,10 @@ def increment_measures(lines: DataFrame) -> DataFrame:
 
 
 class MeasureStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    """The table under ``root``. ``buckets`` counts only for a new store; an existing one keeps its own number."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def _versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
@@ -51,41 +54,43 @@ class MeasureStore:
                 out.append(int(name.split("=")[1]))
         return sorted(out)
 
-    def current(self) -> tuple[int, DataFrame | None, list[str]]:
+    def current(self) -> tuple[int, dict]:
+        """Newest complete version and its marker: ``increments``, ``buckets``, and ``held``, the version that wrote each bucket."""
         versions = self._versions()
         if not versions:
-            return 0, None, []
-        v = versions[-1]
-        meta = load_json(self.spark, f"{self.root}/version={v:08d}/complete")
-        return v, self.spark.read.parquet(f"{self.root}/version={v:08d}/data"), meta["increments"]
+            return 0, {"increments": [], "buckets": self.buckets, "held": {}}
+        return versions[-1], load_json(self.spark, f"{self.root}/version={versions[-1]:08d}/complete")
+
+    def _read(self, held: dict[str, int]) -> DataFrame:
+        paths = [f"{self.root}/version={version:08d}/data/bucket={bucket}" for bucket, version in held.items()]
+        return self.spark.read.schema(STORED).parquet(*paths) if paths else self.spark.createDataFrame([], STORED)
 
     def merge(self, lines: DataFrame, increment_id: str) -> bool:
         """Merge an increment of raw lines; False when this increment id was merged before."""
-        v, table, merged = self.current()
-        if increment_id in merged:
+        version, state = self.current()
+        if increment_id in state["increments"]:
             return False
-        inc = increment_measures(lines)
-        if table is None:
-            new = inc
-        else:
-            o, n = table.alias("o"), inc.alias("n")
-            new = o.join(n, "customer_id", "full_outer").select(
-                "customer_id",
-                F.least("o.first_invoice_ts", "n.first_invoice_ts").alias("first_invoice_ts"),
-                F.greatest("o.last_invoice_ts", "n.last_invoice_ts").alias("last_invoice_ts"),
-                (F.coalesce("o.frequency", F.lit(0)) + F.coalesce("n.frequency", F.lit(0))).alias("frequency"),
-                (F.coalesce("o.revenue", F.lit(0.0)) + F.coalesce("n.revenue", F.lit(0.0))).alias("revenue"),
-            )
-        folder = f"{self.root}/version={v + 1:08d}"
-        new.select("customer_id", *MEASURES).write.mode("overwrite").parquet(f"{folder}/data")
-        save_json(self.spark, {"increments": merged + [increment_id]}, f"{folder}/complete")
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(state["buckets"])).cast("int")
+        new = staged(increment_measures(lines).withColumn("bucket", bucket))
+        touched = [str(r[0]) for r in new.select("bucket").distinct().collect()]  # as many as there are buckets at most
+        old = self._read({b: v for b, v in state["held"].items() if b in touched})
+        merged = old.unionByName(new.drop("bucket")).groupBy("customer_id").agg(
+            F.min("first_invoice_ts").alias("first_invoice_ts"),
+            F.max("last_invoice_ts").alias("last_invoice_ts"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("revenue").alias("revenue"),
+        )
+        folder = f"{self.root}/version={version + 1:08d}"
+        merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/data")
+        held = state["held"] | {b: version + 1 for b in touched}
+        save_json(self.spark, {"increments": state["increments"] + [increment_id], "buckets": state["buckets"], "held": held}, f"{folder}/complete")
         return True
 
     def table(self) -> DataFrame:
-        _, t, _ = self.current()
-        if t is None:
+        version, state = self.current()
+        if not version:
             raise FileNotFoundError(f"no complete version under {self.root}")
-        return t
+        return self._read(state["held"])
 
 
 def customer_measures_upsert(

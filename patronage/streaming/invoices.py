@@ -36,6 +36,7 @@ CLEAN_COLUMNS = [
     "country",
     "ingest_ts",
 ]
+INVOICE_KEY = ["invoice_day", "country", "invoice_no"]
 MEASURE_COLUMNS = ["first_invoice_ts", "last_invoice_ts", "frequency", "revenue"]
 
 
@@ -125,7 +126,7 @@ def stream_customer_measures(stream: DataFrame, table_dir: str, checkpoint: str)
     )
     return (
         measures.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: append_batch(b, table_dir, i))
+        .foreachBatch(lambda b, i: append_batch(b, table_dir, i, ["customer_id"]))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -148,7 +149,7 @@ def stream_daily_country_revenue(stream: DataFrame, table_dir: str, checkpoint:
     ).agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
     return (
         per_invoice.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: append_batch(b, table_dir, i))
+        .foreachBatch(lambda b, i: append_batch(b, table_dir, i, INVOICE_KEY))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -156,7 +157,7 @@ def stream_daily_country_revenue(stream: DataFrame, table_dir: str, checkpoint:
 
 
 def read_daily_country_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
-    inv = current_rows(spark, table_dir, ["invoice_day", "country", "invoice_no"], ["lines", "revenue"])
+    inv = current_rows(spark, table_dir, INVOICE_KEY, ["lines", "revenue"])
     return inv.groupBy("invoice_day", "country").agg(
         F.sum("lines").cast("long").alias("lines"),
         F.count(F.lit(1)).alias("invoices"),
@@ -175,7 +176,7 @@ def stream_rfm_segments(stream: DataFrame, measures_dir: str, segments_dir: str,
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_batch(batch, measures_dir, batch_id)
+        append_batch(batch, measures_dir, batch_id, ["customer_id"])
         current = read_customer_measures(spark, measures_dir)
         anchor = current.agg(F.max("last_invoice_ts").alias("_anchor"))
         table = current.crossJoin(F.broadcast(anchor)).withColumn(

@@ -65,8 +65,8 @@ def test_exact_quantiles_match_numpy(spark, max_collect):
             assert got[(g, q)] == pytest.approx(float(np.quantile(vals[groups == g], q)), rel=1e-12)
 
 
-@pytest.mark.parametrize("band_rows", [4, 10000])
-def test_exact_knn_matches_brute_force(spark, band_rows):
+@pytest.mark.parametrize("leaf_rows", [4, 10000])
+def test_exact_knn_matches_brute_force(spark, leaf_rows):
     rnd = np.random.default_rng(9)
     train = rnd.normal(0, 1, (120, 3)) * [100, 1, 1]
     train[:5] *= 50
@@ -75,7 +75,7 @@ def test_exact_knn_matches_brute_force(spark, band_rows):
     tr = spark.createDataFrame([(i, int(l), [float(x) for x in row]) for i, (row, l) in enumerate(zip(train, labels))],
                                "id long, label int, x array<double>")
     te = spark.createDataFrame([(1000 + i, [float(x) for x in row]) for i, row in enumerate(test)], "id long, x array<double>")
-    nn = exact_knn(tr, te, k=5, band_rows=band_rows)
+    nn = exact_knn(tr, te, k=5, leaf_rows=leaf_rows)
     got = {}
     for r in nn.collect():
         got.setdefault(r["test_id"], []).append((r["nn"], r["train_id"]))

@@ -17,6 +17,7 @@ from patronage.sources.csv import INVOICE_CSV_COLUMNS, read_invoice_csv, read_la
 from patronage.sources.csv_records import csv_records, read_by_header
 from patronage.sources.sinks import export_by_segment
 from patronage.sources.workbooks import first_sheet_rows, read_workbooks
+from patronage.streaming import tables
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -147,3 +148,25 @@ def test_one_quoted_file_is_read_by_many_tasks(spark, tmp_path):
 def test_general_reader_keeps_doubled_quotes(spark, tmp_path):
     path = _csv(tmp_path / "csv", '1,"12"" RULER, RED"', header="id,name")
     assert [tuple(r) for r in read_latin1_csv(spark, path).collect()] == [(1, '12" RULER, RED')]
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    when = dt.datetime(2011, 8, 1, 9, 10)
+    line = lambda customer, price: ("1", "A", "X", 1, "8/1/2011 9:07", price, customer, "France", when)
+    store = MeasureStore(spark, str(tmp_path / "store"), buckets=8)
+    store.merge(spark.createDataFrame([line(c, 1.0) for c in range(40)], INVOICE_LINES_SCHEMA), "all")
+    store.merge(spark.createDataFrame([line(3, 5.0), line(99, 2.0)], INVOICE_LINES_SCHEMA), "two")
+    written = [d for d in os.listdir(tmp_path / "store" / "version=00000002" / "data") if d.startswith("bucket=")]
+    assert 1 <= len(written) <= 2
+    store.merge(spark.createDataFrame([], INVOICE_LINES_SCHEMA), "none")
+    got = {r["customer_id"]: r["revenue"] for r in store.table().collect()}
+    assert got == {c: 1.0 for c in range(40)} | {3: 6.0, 99: 2.0}
+
+
+def test_keyed_log_is_compacted_and_replayed_safely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    path = str(tmp_path / "log")
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 6]:  # two batches run twice
+        tables.append_batch(spark.createDataFrame([(batch_id % 4, batch_id), (9, batch_id)], "k int, v int"), path, batch_id, ["k"])
+    assert sorted(os.listdir(f"{path}/snapshots")) == ["version=000000000003", "version=000000000006"]
+    assert {r["k"]: r["v"] for r in tables.current_rows(spark, path, ["k"], ["v"]).collect()} == {0: 4, 1: 5, 2: 6, 3: 3, 9: 6}
