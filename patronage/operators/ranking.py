@@ -1,4 +1,4 @@
-"""Measures of how well scores rank rows."""
+"""Running totals over sorted rows, and measures of how well scores rank rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from patronage.session import staged
+
 BANDS = 1 << 14
 
 
@@ -25,3 +27,19 @@ def roc_auc(scored: DataFrame, score: str, label: str, by: str) -> DataFrame:
     ranked = counts.withColumn("below", F.coalesce(F.sum("neg").over(inside), F.lit(0))).join(bands, [by, "band"])
     won = F.sum(F.col("pos") * (F.col("lower") + F.col("below") + F.col("neg") / 2))
     return ranked.groupBy(by).agg(F.try_divide(won, F.sum("pos") * F.sum("neg").cast("double")).alias("roc_auc"))
+
+
+def running_totals(rows: DataFrame, by: str, order: list[str], totals: dict[str, str]) -> DataFrame:
+    """``rows`` with the sums of columns over all rows of the same ``by`` up to and including each one, in ascending ``order``.
+
+    ``totals`` maps each new column to the one it sums. Rows are sorted in ranges; totals go
+    over the ranges and then over the rows of each range, so no task sorts a whole group.
+    ``order`` must tell the rows of a group apart.
+    """
+    placed = staged(rows.repartitionByRange(by, *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = placed.groupBy(by, "_range").agg(*[F.sum(c).alias(f"_{new}") for new, c in totals.items()])
+    ranges = ranges.withColumns({f"_{new}": F.coalesce(F.sum(f"_{new}").over(before), F.lit(0)) for new in totals})
+    summed = placed.join(ranges, [by, "_range"]).withColumns({new: F.sum(c).over(inside) + F.col(f"_{new}") for new, c in totals.items()})
+    return summed.select(*rows.columns, *totals)

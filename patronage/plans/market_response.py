@@ -13,12 +13,14 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from patronage.learning.artefacts import load_json, new_version, newest_version, publish, save_json
 from patronage.learning.histogram_boosting import BoostedTrees, TreeSettings, fit_boosted_trees
 from patronage.operators.clustering import ClusterModel, ValueClusterer
 from patronage.operators.encoding import CategoryEncoder
 from patronage.operators.profile import rate_by
+from patronage.operators.ranking import running_totals
 from patronage.operators.splits import holdout_split
 from patronage.operators.uplift import offer_uplift, uptick
 from patronage.plans.segmentation import rfm_segments
@@ -234,6 +236,51 @@ def offer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommended_offers(_recipients(spark, source_dir), model)
 
 
+def targeting_curve(recipients: DataFrame, model: ResponseModel, control: str = "No Offer", parts: int = 10) -> DataFrame:
+    """Real gain of each offer over ``control`` in every tenth of its recipients, those with the highest predicted gain first.
+
+    An offer is judged on the recipients who got it or ``control``. Their predicted gain
+    compares both for the same person, whichever was sent. A rate is null where nobody got the
+    offer, or nobody got ``control``.
+    """
+    rows = recipients.dropDuplicates().where("offer IS NOT NULL")
+    offers = sorted(r[0] for r in rows.select("offer").distinct().collect())  # a handful of names
+    scored = model.score_offers(rows, offers)
+    under = lambda offer: F.get(F.filter("by_offer", lambda o: o["offer"] == offer), 0)["probability"]
+    sent = F.col("offer") != control
+    judged = F.filter("by_offer", lambda o: (o["offer"] != control) & (~sent | (o["offer"] == F.col("offer"))))
+    each = scored.select("customer_id", "conversion", sent.alias("sent"), under(control).alias("base"), F.explode(judged).alias("under"))
+    ranked = running_totals(
+        each.select("customer_id", "conversion", "sent", F.col("under.offer").alias("offer"), (F.col("base") - F.col("under.probability")).alias("loss"), F.lit(1).alias("one")),
+        "offer", ["loss", "customer_id", "sent", "conversion"], {"place": "one"},
+    )
+    sizes = ranked.groupBy("offer").agg(F.count("*").alias("n"))
+    size, longer = F.floor(F.col("n") / parts), F.col("n") % parts  # the first parts hold one more
+    head = longer * (size + 1)
+    tenth = F.when(F.col("place") <= head, F.ceil(F.col("place") / (size + 1))).otherwise(longer + F.ceil(F.try_divide(F.col("place") - head, size)))
+    counted = ranked.join(F.broadcast(sizes), "offer").groupBy("offer", tenth.cast("int").alias("tenth")).agg(
+        F.count_if("sent").alias("treated"),
+        F.count_if(~F.col("sent")).alias("control"),
+        (-F.avg("loss")).alias("mean_predicted_gain"),
+        F.coalesce(F.sum(F.when(F.col("sent"), F.col("conversion"))), F.lit(0)).alias("won"),
+        F.coalesce(F.sum(F.when(~F.col("sent"), F.col("conversion"))), F.lit(0)).alias("control_won"),
+    )
+    so_far = Window.partitionBy("offer").orderBy("tenth").rowsBetween(Window.unboundedPreceding, 0)  # ten rows an offer
+    total = lambda c: F.sum(c).over(so_far)
+    return counted.select(
+        "offer", "tenth", "treated", "control", "mean_predicted_gain",
+        (F.try_divide("won", "treated") - F.try_divide("control_won", "control")).alias("observed_gain"),
+        (F.try_divide(total("won"), total("treated")) - F.try_divide(total("control_won"), total("control"))).alias("gain_so_far"),
+    )
+
+
+def campaign_targeting_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each offer gains among the holdout recipients that a response model fitted on this run ranks highest."""
+    model = ResponseModel.load(spark, save_new_response_model(spark, source_dir))
+    holdout = response_split(spark, source_dir).where(F.col("split") == "test")
+    return targeting_curve(holdout, model)
+
+
 OFFER_UPLIFT_SQL = """WITH per AS (
   SELECT offer, count(*) AS rows, avg(conversion) AS conversion_rate FROM campaign_recipients
   WHERE offer IS NOT NULL GROUP BY offer
