@@ -18,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,7 +163,7 @@ def _search_documents(block: BenchmarkBlock, texts: list[bytes]) -> tuple[list[i
     return counts, spans, items
 
 
-MATCHES = "id long, n_words long, spans array<struct<start: long, until: long>>, items array<struct<item: string, word: long>>"
+MATCHES = "n_words long, spans array<struct<start: long, until: long>>, items array<struct<item: string, word: long>>"
 
 
 def benchmark_matches(
@@ -179,8 +180,8 @@ def benchmark_matches(
     Words are runs of letters and digits with A-Z lower-cased. A window is ``window``
     consecutive words of an item; a shorter item is one window. ``spans`` are merged,
     start inclusive and end exclusive. Null texts have no words and match nothing; null
-    item ids are named ``null``. With a benchmark of more than ``block_bytes``, rows that
-    share an id are reported as one.
+    item ids are named ``null``. A benchmark of more than ``block_bytes`` is searched for in
+    blocks, whose results are put together for each text.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col("text").alias("body"))
@@ -197,22 +198,26 @@ def benchmark_matches(
             def work(batch: pa.RecordBatch) -> dict:
                 counts, spans, found = _search_documents(sent.value, utf8(batch.column(1)))
                 types = [pa.list_(pa.struct([("start", pa.int64()), ("until", pa.int64())])), pa.list_(pa.struct([("item", pa.string()), ("word", pa.int64())]))]
-                return {"id": batch.column(0), "n_words": pa.array(counts, pa.int64()), "spans": pa.array(spans, types[0]), "items": pa.array(found, types[1])}
+                keys = [xxhash.xxh3_128_digest(t) for t in utf8(batch.column(1))] if blocks > 1 else [b""] * batch.num_rows
+                return {"id": batch.column(0), "key": pa.array(keys, pa.binary()), "n_words": pa.array(counts, pa.int64()), "spans": pa.array(spans, types[0]), "items": pa.array(found, types[1])}
 
             return work
 
-        parts.append(map_texts(chosen, make, MATCHES))
+        parts.append(map_texts(chosen, make, f"id long, key binary, {MATCHES}"))
     if blocks == 1:
-        return parts[0]
+        return parts[0].drop("key")
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part)
-    merged = together.groupBy("id").agg(
+    # Rows with equal ids and texts have equal results: found once, then given to each of them.
+    merged = together.groupBy("id", "key").agg(
         F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.flatten(F.collect_list("items")).alias("items"),
+        F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.flatten(F.collect_set("items")).alias("items"),
+        F.count("*").alias("copies"),
     )
-    return merged.withColumn("spans", _merged_spans("spans"))
+    each = merged.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), (F.col("copies") / blocks).cast("long"))))
+    return each.select("id", "n_words", _merged_spans("spans").alias("spans"), "items")
 
 
 def _merged_spans(spans: str) -> F.Column:

@@ -110,7 +110,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         "n_words",
         hit.alias("n_hit"),
-        F.size("items").cast("long").alias("n_items"),
+        F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
