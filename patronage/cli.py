@@ -15,6 +15,7 @@ import re
 from patronage.plans import (
     accounts,
     churn,
+    drift,
     cohorts,
     forecasts,
     lifetime_value,
@@ -23,6 +24,7 @@ from patronage.plans import (
     next_purchase,
     profiles,
     reports,
+    returns,
     segmentation,
     window_classifiers,
 )
@@ -57,6 +59,9 @@ JOBS = {
     "response_model_uptick": market_response.response_model_uptick,
     "segment_offer_uplift": market_response.segment_offer_uplift,
     "offer_recommendations": market_response.offer_recommendations,
+    "campaign_targeting_curve": market_response.campaign_targeting_curve,
+    "new_subscriber_drift": drift.new_subscriber_drift,
+    "returns_matched_to_sales": returns.returns_matched_to_sales,
     "churn_accuracy": churn.churn_accuracy,
     "subscriber_survival": churn.subscriber_survival,
     "cohort_retention": cohorts.cohort_retention,
