@@ -15,8 +15,8 @@ import re
 from patronage.plans import (
     accounts,
     churn,
-    drift,
     cohorts,
+    drift,
     forecasts,
     lifetime_value,
     market_response,
