@@ -118,6 +118,22 @@ def test_secret_patterns_and_model():
     assert tagger.spans("") == [] and secret_scan.fit_secret_tagger(["no signs"]) is None
 
 
+def test_secret_model_tags_every_word_of_a_text():
+    # Credentials here are invented. They are plain words: no digit or sign, no inner capital, not very long.
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    plain = lambda n: " ".join(letters(rng.randint(2, 8)) for _ in range(n))
+    write = lambda: f"{plain(rng.randint(3, 30))} password: {letters(15)} {plain(rng.randint(3, 30))}"
+    tagger = secret_scan.fit_secret_tagger([write() for _ in range(200)], rounds=60)
+    texts = [write() for _ in range(20)] + [plain(40), "", " ".join(write() for _ in range(4000))]
+    found = tagger.spans_of(texts)
+    for text, spans in zip(texts, found):
+        assert [s[:2] for s in spans] == [m.span() for m in secret_scan.ASSIGN.finditer(text)]
+        words = secret_scan.Words.of([text])
+        assert [text[a:b] for a, b in words.spans] == text.split()
+        assert tagger.tagged(words) == [(i, tag) for i, tag in enumerate(tagger.tags(tagger.scores(words)) if text else []) if tag]
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(5)
     plain = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(3000)]
