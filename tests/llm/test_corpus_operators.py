@@ -67,6 +67,19 @@ def test_repeated_lines_match_brute_force(spark):
         assert cleaned[i] == (None if text is None else "\n".join(line for j, line in enumerate(text.split("\n")) if not want.get((i, j))))
 
 
+def test_repeated_lines_do_not_depend_on_how_many_candidates_come_first(spark):
+    rng = random.Random(3)
+    bases = [rng.sample([f"w{i}" for i in range(40)], 10) for _ in range(8)]
+    lines = [" ".join(rng.sample([*base[: rng.randint(7, 10)], *rng.sample(base, 2)], 9)) for base in bases for _ in range(12)]
+    rng.shuffle(lines)
+    docs = table(spark, [(None if i == 5 else i // 2, "\n".join(lines[i * 8 : i * 8 + 8]), None, None) for i in (5, 0, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20)])
+    sets = [set(line.split()) for i in (5, 0, 2, 4, 6, 8, 10) for line in lines[i * 8 : i * 8 + 8]]
+    want = sorted(any(5 * len(s & t) >= 4 * len(s | t) for t in sets[:k]) for k, s in enumerate(sets))
+    for few, looked_at in ((1, 1), (1, 30), (4, 1024)):
+        found = line_dedup.repeated_lines(docs, few=few, looked_at=looked_at)
+        assert sorted(r["repeated"] for r in found.collect()) == want
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(["w"] * rng.randint(0, 30)), None, rng.choice(["a", "b", "c", "c", "c", None])) for i in range(400)]
