@@ -145,6 +145,21 @@ def test_one_quoted_file_is_read_by_many_tasks(spark, tmp_path):
     assert got == [(int(i), t, n) for i, t, n in rows]
 
 
+def test_rows_of_one_large_csv_file_do_not_meet_in_one_task(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n" + "".join(f"{i},x\n" for i in range(4000)))
+    small = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        rows = read_by_header(spark, str(tmp_path), ["a", "b"]).select("a", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(int(r.a) for r in rows) == list(range(4000))
+    assert len({r.task for r in rows}) > 1
+
+
 def test_general_reader_keeps_doubled_quotes(spark, tmp_path):
     path = _csv(tmp_path / "csv", '1,"12"" RULER, RED"', header="id,name")
     assert [tuple(r) for r in read_latin1_csv(spark, path).collect()] == [(1, '12" RULER, RED')]
